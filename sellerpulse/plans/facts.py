@@ -114,36 +114,56 @@ def _matches_any(text: Column, needles: Sequence[str]) -> Column:
     return out
 
 
-def product_ad_rows(sp_ads: DataFrame, sb: DataFrame, sbv: DataFrame, sd_ads: DataFrame,
-                    sales_14d_tenants: Sequence[str] = ()) -> DataFrame:
-    """The four staged product-level feeds as common columns, before aggregation."""
+PRODUCT_AD_ROW_COLUMNS = ("report_date", "client_name", "country_name", "asin", "campaign_id",
+                          "campaign_name", "ad_type", "sales", "spend", "orders", "clicks", "impressions",
+                          "part_key")
 
-    def common(df: DataFrame, ad_type: str, asin: Column, sales: Column, orders: Column) -> DataFrame:
-        return df.select(
-            F.col("reportDate").alias("report_date"),
-            "client_name",
-            F.col("countryName").alias("country_name"),
-            asin.alias("asin"),
-            F.col("campaignId").alias("campaign_id"),
-            F.col("campaignName").alias("campaign_name"),
-            F.lit(ad_type).alias("ad_type"),
-            sales.cast(MONEY).alias("sales"),
-            F.col("cost").cast(MONEY).alias("spend"),
-            orders.cast("bigint").alias("orders"),
-            F.col("clicks").cast("bigint").alias("clicks"),
-            F.col("impressions").cast("bigint").alias("impressions"),
-            "part_key",
-        )
-
-    sp_sales = F.when(_matches_any(F.lower("client_name"), sales_14d_tenants),
-                      F.col("attributedSales14d")).otherwise(F.col("attributedSales7d"))
+
+def product_ad_rows_of(feed: str, staged: DataFrame, sales_14d_tenants: Sequence[str] = (),
+                       keep: Sequence[str] = ()) -> DataFrame:
+    """One staged product-level feed ('sp', 'sb', 'sbv' or 'sd') as common columns.
+
+    ``keep`` names staged columns carried along (e.g. the stage key).
+    """
     na = F.lit("NA")
-    parts = [
-        common(sp_ads, SP, F.col("asin"), sp_sales, F.col("attributedConversions7d")),
-        common(sb, SB, na, F.round("attributedSales14d", 0), F.col("attributedConversions14d")),
-        common(sbv, SBV, na, F.col("attributedSales14d"), F.col("attributedConversions14d")),
-        common(sd_ads, SD, F.col("asin"), F.col("attributedSales14d"), F.col("attributedConversions14d")),
+    if feed == "sp":
+        ad_type, asin, orders = SP, F.col("asin"), F.col("attributedConversions7d")
+        sales = F.when(_matches_any(F.lower("client_name"), sales_14d_tenants),
+                       F.col("attributedSales14d")).otherwise(F.col("attributedSales7d"))
+    elif feed == "sb":
+        ad_type, asin, orders = SB, na, F.col("attributedConversions14d")
+        sales = F.round("attributedSales14d", 0)
+    elif feed == "sbv":
+        ad_type, asin, orders, sales = SBV, na, F.col("attributedConversions14d"), F.col("attributedSales14d")
+    elif feed == "sd":
+        ad_type, asin, orders, sales = SD, F.col("asin"), F.col("attributedConversions14d"), F.col("attributedSales14d")
+    else:
+        raise ValueError(f"unknown feed {feed!r}")
+    common = [
+        F.col("reportDate").alias("report_date"),
+        F.col("client_name"),
+        F.col("countryName").alias("country_name"),
+        asin.alias("asin"),
+        F.col("campaignId").alias("campaign_id"),
+        F.col("campaignName").alias("campaign_name"),
+        F.lit(ad_type).alias("ad_type"),
+        sales.cast(MONEY).alias("sales"),
+        F.col("cost").cast(MONEY).alias("spend"),
+        orders.cast("bigint").alias("orders"),
+        F.col("clicks").cast("bigint").alias("clicks"),
+        F.col("impressions").cast("bigint").alias("impressions"),
+        F.col("part_key"),
     ]
+    extra = [F.col(k).alias(f"__stage_{k}") for k in keep]
+    out = staged.select(*common, *extra)
+    return out.withColumnsRenamed({f"__stage_{k}": k for k in keep if k not in PRODUCT_AD_ROW_COLUMNS})
+
+
+def product_ad_rows(sp_ads: DataFrame, sb: DataFrame, sbv: DataFrame, sd_ads: DataFrame,
+                    sales_14d_tenants: Sequence[str] = ()) -> DataFrame:
+    """The four staged product-level feeds as common columns, before aggregation."""
+    parts = [product_ad_rows_of(n, df, sales_14d_tenants)
+             for n, df in (("sp", sp_ads), ("sb", sb), ("sbv", sbv), ("sd", sd_ads))]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -198,7 +218,14 @@ def catalog_links(catalog: DataFrame) -> DataFrame:
     return catalog.groupBy("client_name", "asin", "sales_channel").agg(F.min("link").alias("link"))
 
 
-def order_fact(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+def is_marketplace_sale() -> Column:
+    """Order lines that count as marketplace sales."""
+    return F.coalesce(
+        F.col("order_status").isin(*SALES_STATUSES) & F.col("sales_channel").contains(SALES_CHANNEL_MARK),
+        F.lit(False))
+
+
+def order_fact(orders: DataFrame, catalog: DataFrame, mark_excluded: bool = False) -> DataFrame:
     """Marketplace order lines per Pacific purchase day, with the product image link.
 
     ``orders`` are staged order lines, ``catalog`` the staged catalog. The
@@ -206,11 +233,13 @@ def order_fact(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     units, sales and order count are the line's own values. The link table is
     bounded by the product catalog, not by order volume, and is broadcast
     when its size allows.
+
+    With ``mark_excluded`` the lines that are not marketplace sales are kept
+    with ``deleted = true``, so that an incremental table can retire an
+    earlier version of the line.
     """
-    lines = orders.filter(
-        F.col("order_status").isin(*SALES_STATUSES)
-        & F.col("sales_channel").contains(SALES_CHANNEL_MARK)
-    ).withColumn("order_date", C.local_date("purchase_date"))
+    lines = orders.withColumn("order_date", C.local_date("purchase_date"))
+    lines = lines.withColumn("deleted", ~is_marketplace_sale()) if mark_excluded else lines.filter(is_marketplace_sale())
     links = sized_broadcast(catalog_links(catalog))
     joined = lines.join(links, on=["client_name", "asin", "sales_channel"], how="left")
     df = joined.select(
@@ -219,6 +248,7 @@ def order_fact(orders: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("item_price").cast(MONEY_SUM).alias("total_sales"),
         F.when(F.col("amazon_order_id").isNotNull(), F.lit(1)).otherwise(F.lit(0))
         .cast("bigint").alias("orders"),
+        *(["deleted"] if mark_excluded else []),
     )
     return df.withColumn(
         "row_key", C.row_key(df, ["client_name", "order_date", "amazon_order_id", "sku", "asin"]))
