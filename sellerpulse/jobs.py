@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sellerpulse.plans import alerts, audits, facts, marts, monthly, staging
 from sellerpulse.operators.scoring import threshold_pivot as _pivot
 from sellerpulse.session import ensure_utc
-from sellerpulse.sources.reports import Reports
+from sellerpulse.sources.reports import Reports, publish_view
 
 # Default reference day for jobs that look back from a given date.
 DEFAULT_AS_OF = date(2025, 1, 1)
@@ -82,9 +82,14 @@ def stage_returns(spark: SparkSession, root: str) -> DataFrame:
     return _stage(spark, root, staging.RETURNS)
 
 
+CATALOG_VIEW = "stage_catalog"
+
+
 def stage_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """One current image link per tenant, marketplace and ASIN."""
-    return staging.stage_catalog(reports(spark, root)["catalog_report"])
+    """One current image link per tenant, marketplace and ASIN, published as a view
+    that is recomputed on every read."""
+    publish_view(staging.stage_catalog(reports(spark, root)["catalog_report"]), CATALOG_VIEW)
+    return spark.table(CATALOG_VIEW)
 
 
 def flatten_catalog_images(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +120,8 @@ def product_ad_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def order_fact(spark: SparkSession, root: str) -> DataFrame:
     """Marketplace order lines per Pacific purchase day with the image link."""
-    return facts.order_fact(stage_orders(spark, root), stage_catalog(spark, root))
+    return facts.order_fact(stage_orders(spark, root),
+                            staging.stage_catalog(reports(spark, root)["catalog_report"]))
 
 
 def traffic_fact(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ each job's filters and column selection into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The eleven loader-delivered report tables.
 REPORT_TABLES = (
@@ -50,3 +51,30 @@ class Reports:
     @property
     def thresholds(self) -> DataFrame:
         return self[THRESHOLD_TABLE]
+
+
+# ---------------------------------------------------------------- per-shard layout
+
+def like_to_glob(pattern: str) -> str:
+    """A SQL LIKE pattern over table names as a path glob ('%' -> '*', '_' -> '?')."""
+    return pattern.replace("%", "*").replace("_", "?")
+
+
+def scan_shards(spark: SparkSession, folder: str, like: str, exclude_audit: bool = False) -> DataFrame:
+    """Scan every shard table ``<folder>/<tenant>_<report>`` whose name matches ``like``.
+
+    Shards are read in one multi-path scan; ``shard`` is the table folder's
+    name, taken from each row's file path. A LIKE '_' matches any one
+    character, as in SQL.
+    """
+    df = spark.read.option("basePath", folder).parquet(f"{folder.rstrip('/')}/{like_to_glob(like)}")
+    shard = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
+    df = df.withColumn("shard", shard)
+    if exclude_audit:
+        df = df.filter(~F.lower("shard").contains("audit"))
+    return df.select("shard", *[c for c in df.columns if c != "shard"])
+
+
+def publish_view(df: DataFrame, name: str) -> None:
+    """Publish ``df`` as a view recomputed on every read."""
+    df.createOrReplaceTempView(name)
