@@ -375,3 +375,10 @@ def threshold_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Account-months with sales but no threshold for a KPI."""
     return audits.threshold_coverage(account_sales_daily(spark, root),
                                      reports(spark, root).thresholds)
+
+
+def alert_digest(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign and product alert counts per account-day, comparison, KPI and direction."""
+    pivot = threshold_pivot(spark, root)
+    return alerts.alert_digest(alerts.campaign_alerts(campaign_daily(spark, root), pivot),
+                               alerts.product_alerts(product_daily(spark, root), pivot))

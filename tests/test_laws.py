@@ -106,3 +106,22 @@ def test_one_tenant_never_affects_another(spark, root):
     alone = campaign_alerts(only)
     together = campaign_alerts(lambda df: df).filter(F.col("client_name") == tenant)
     assert same_rows(alone, together)
+
+
+def test_alert_digest_counts_every_nonzero_status(spark, root):
+    """Brute force: count the non-zero statuses of the collected alert rows."""
+    from collections import Counter
+
+    pivot = jobs.threshold_pivot(spark, root)
+    camp = alerts.campaign_alerts(jobs.campaign_daily(spark, root), pivot)
+    prod = alerts.product_alerts(jobs.product_daily(spark, root), pivot)
+    want = Counter()
+    for grain, df, kpis in (("campaign", camp, alerts.CAMPAIGN_SPEC.kpis), ("product", prod, alerts.PRODUCT_SPEC.kpis)):
+        for r in df.collect():
+            for k in kpis:
+                s = r[f"status_{k}"]
+                if s:
+                    want[(grain, r.report_date, r.client_name, r.country_name, r.comparison_type, k,
+                          "up" if s > 0 else "down")] += 1
+    got = {tuple(r[:7]): r.alerts for r in alerts.alert_digest(camp, prod).collect()}
+    assert got == dict(want)
