@@ -130,15 +130,19 @@ def traffic_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ marts
+#
+# Facts built here in one pass hold a single version of every key, so the
+# marts skip their current-version window (``versioned=False``): the result is
+# the same and the largest facts are not shuffled for it.
 
 def account_ads_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Daily ad metrics per account and ad type, plus 'Total'."""
-    return marts.account_ads_by_type(campaign_ad_fact(spark, root))
+    return marts.account_ads_by_type(campaign_ad_fact(spark, root), versioned=False)
 
 
 def account_sales_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily marketplace sales, units and order lines per account."""
-    return marts.account_sales_daily(order_fact(spark, root))
+    return marts.account_sales_daily(order_fact(spark, root), versioned=False)
 
 
 def account_sessions_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -173,7 +177,7 @@ def product_ads_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def product_sales_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily marketplace sales per product name, with image link."""
-    return marts.product_sales_daily(order_fact(spark, root))
+    return marts.product_sales_daily(order_fact(spark, root), versioned=False)
 
 
 def product_sessions_buybox(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +205,7 @@ def product_daily(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -
     orders = order_fact(spark, root)
     traffic = traffic_fact(spark, root)
     return marts.product_daily(
-        marts.product_sales_daily(orders),
+        marts.product_sales_daily(orders, versioned=False),
         product_ads_daily(spark, root),
         marts.product_sessions_buybox(traffic),
         product_returns_daily(spark, root),

@@ -67,8 +67,9 @@ def run_daily(spark: SparkSession, root: str, warehouse: str, run_date: dt.date,
     traffic = facts.traffic_fact(current("stage_traffic"))
     pivot = threshold_pivot(reports.thresholds)
 
-    by_type = marts.account_ads_by_type(campaign_fact)
-    sales_daily = marts.account_sales_daily(order_fact)
+    # Facts read through their current state hold one version per key.
+    by_type = marts.account_ads_by_type(campaign_fact, versioned=False)
+    sales_daily = marts.account_sales_daily(order_fact, versioned=False)
     base = alerts.account_base(by_type, marts.ad_type_pivot(by_type),
                                marts.organic_split(sales_daily, by_type),
                                marts.account_sessions_daily(traffic))
@@ -77,7 +78,7 @@ def run_daily(spark: SparkSession, root: str, warehouse: str, run_date: dt.date,
     campaigns = alerts.campaign_alerts(marts.campaign_daily(product_fact), pivot)
 
     product = marts.product_daily(
-        marts.product_sales_daily(order_fact),
+        marts.product_sales_daily(order_fact, versioned=False),
         marts.product_ads_daily(product_fact),
         marts.product_sessions_buybox(traffic),
         marts.product_returns_daily(current("stage_returns")),

@@ -40,15 +40,17 @@ def _typed_sum(c: str) -> F.Column:
     return F.coalesce(F.sum(c), F.lit(0))
 
 
-def account_ads_by_type(campaign_fact: DataFrame) -> DataFrame:
+def account_ads_by_type(campaign_fact: DataFrame, versioned: bool = True) -> DataFrame:
     """Daily ad metrics per account and ad type, plus a 'Total' row per account-day.
 
-    Uses the current version of each campaign-day (greatest part_key). Both
-    levels come from one aggregation over grouping sets, i.e. one shuffle.
+    Uses the current version of each campaign-day (greatest part_key). A fact
+    built in one pass, or read through its current state, holds one version per
+    campaign-day already; ``versioned=False`` then skips that window and its
+    shuffle. Both levels come from one aggregation over grouping sets.
     """
     campaign_key = ["report_date", "client_name", "country_name", "ad_type", "campaign_id",
                     "campaign_name"]
-    cur = current_state(campaign_fact, campaign_key)
+    cur = current_state(campaign_fact, campaign_key) if versioned else campaign_fact
     agg = cur.groupingSets(
         [list(ACCOUNT) + ["ad_type"], list(ACCOUNT)], *ACCOUNT, "ad_type"
     ).agg(
@@ -78,9 +80,14 @@ def ad_type_pivot(ads_by_type: DataFrame) -> DataFrame:
     return rows.groupBy(*ACCOUNT).agg(*aggs)
 
 
-def account_sales_daily(order_fact: DataFrame) -> DataFrame:
-    """Daily marketplace sales (rounded), units and order lines per account."""
-    cur = current_state(order_fact, ["row_key"])
+def account_sales_daily(order_fact: DataFrame, versioned: bool = True) -> DataFrame:
+    """Daily marketplace sales (rounded), units and order lines per account.
+
+    Counts the current version of each order line (greatest part_key per row
+    key); ``versioned=False`` skips that shuffle for a fact with one version
+    per row key.
+    """
+    cur = current_state(order_fact, ["row_key"]) if versioned else order_fact
     return cur.groupBy(F.col("order_date").alias("report_date"), "client_name", "country_name").agg(
         C.round_whole(_typed_sum("total_sales")).alias("TotalSales"),
         _typed_sum("units").cast("bigint").alias("Units"),
@@ -170,9 +177,12 @@ def product_ads_daily(product_fact: DataFrame) -> DataFrame:
     )
 
 
-def product_sales_daily(order_fact: DataFrame) -> DataFrame:
-    """Daily marketplace sales, orders and units per product name, with its image link."""
-    cur = current_state(order_fact, ["row_key"])
+def product_sales_daily(order_fact: DataFrame, versioned: bool = True) -> DataFrame:
+    """Daily marketplace sales, orders and units per product name, with its image link.
+
+    ``versioned`` as for ``account_sales_daily``.
+    """
+    cur = current_state(order_fact, ["row_key"]) if versioned else order_fact
     return cur.groupBy(F.col("order_date").alias("report_date"), "client_name", "country_name",
                        "asin", "product_name").agg(
         C.round_whole(_typed_sum("total_sales")).alias("TotalSales"),

@@ -125,3 +125,13 @@ def test_alert_digest_counts_every_nonzero_status(spark, root):
                           "up" if s > 0 else "down")] += 1
     got = {tuple(r[:7]): r.alerts for r in alerts.alert_digest(camp, prod).collect()}
     assert got == dict(want)
+
+
+def test_one_pass_facts_hold_one_version_per_key(spark, root):
+    """The marts may skip their current-version window for facts built in one pass."""
+    orders = jobs.order_fact(spark, root)
+    campaigns = jobs.campaign_ad_fact(spark, root)
+    assert same_rows(marts.account_sales_daily(orders, versioned=True), marts.account_sales_daily(orders, versioned=False))
+    assert same_rows(marts.product_sales_daily(orders, versioned=True), marts.product_sales_daily(orders, versioned=False))
+    assert same_rows(marts.account_ads_by_type(campaigns, versioned=True),
+                     marts.account_ads_by_type(campaigns, versioned=False))
