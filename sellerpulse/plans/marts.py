@@ -104,24 +104,28 @@ def _organic(total: str, ad: str) -> F.Column:
     return F.when(F.col(ad) > F.col(total), F.lit(0)).otherwise(F.col(total) - F.col(ad))
 
 
-def organic_split(sales_daily: DataFrame, ads_by_type: DataFrame) -> DataFrame:
+def organic_split(sales_daily: DataFrame, ads_by_type: DataFrame, missing_ads_as_zero: bool = False) -> DataFrame:
     """Account-day sales, units and orders split into ad-attributed and organic parts.
 
-    Organic is total minus ad, floored at 0, and NULL on a day without ads.
+    Organic is total minus ad, floored at 0. On a day without any ad row the
+    ad parts are NULL and so are the organic ones, unless
+    ``missing_ads_as_zero``, which counts such a day as all organic.
     """
     totals = ads_by_type.filter(F.col("ad_type") == TOTAL).select(
         *ACCOUNT, "AdSales", "AdUnits", "AdOrders")
     df = sales_daily.join(totals, on=list(ACCOUNT), how="left")
+    if missing_ads_as_zero:
+        df = df.fillna(0, subset=["AdSales", "AdUnits", "AdOrders"])
     return df.select(
         *ACCOUNT,
         "TotalSales",
-        "AdSales",
+        F.col("AdSales").cast(MONEY_SUM).alias("AdSales"),
         _organic("TotalSales", "AdSales").cast(MONEY_SUM).alias("OrganicSales"),
         "Units",
-        "AdUnits",
+        F.col("AdUnits").cast("bigint").alias("AdUnits"),
         _organic("Units", "AdUnits").cast("bigint").alias("OrganicUnits"),
         "Orders",
-        "AdOrders",
+        F.col("AdOrders").cast("bigint").alias("AdOrders"),
         _organic("Orders", "AdOrders").cast("bigint").alias("OrganicOrders"),
     )
 

@@ -119,6 +119,9 @@ def test_organic_split_floors_at_zero_and_keeps_null(spark):
     got = {r.report_date.day: (r.OrganicSales, r.OrganicUnits)
            for r in marts.organic_split(sales, ads).collect()}
     assert got == {1: (Decimal("70.0000"), 7), 2: (Decimal("0.0000"), 0), 3: (None, None)}
+    zero = {r.report_date.day: (r.OrganicSales, r.OrganicUnits)
+            for r in marts.organic_split(sales, ads, missing_ads_as_zero=True).collect()}
+    assert zero[3] == (Decimal("100.0000"), 10)
 
 
 def test_change_and_status(spark):
