@@ -236,20 +236,29 @@ def _display(c: F.Column) -> F.Column:
     return F.when(c == 0, F.lit(EPSILON)).otherwise(F.coalesce(c, F.lit(EPSILON)))
 
 
+# Gauge scale per status: the first target is the value over this factor.
+GAUGE_SCALE = {0: 0.8, 1: 1.4, -1: 0.6}
+# Second target: the change over 0.2 (no alert, absolute), 0.4 (up) or -0.4 (down).
+NEUTRAL_SPAN, ALERT_SPAN = 0.2, 0.4
+
+
 def gauge_columns(k: str) -> list[F.Column]:
-    """Display value, change, status and the two gauge targets of one KPI."""
+    """Display value, change, status and the two gauge targets of one KPI.
+
+    Target1 places the value on a gauge whose scale depends on the status
+    (a zero value is drawn at the tiny display value); Target2 places the
+    change, from the change before its zero is replaced for display.
+    """
     x, var, st = F.col(k).cast("double"), F.col(f"var_{k}"), F.col(f"status_{k}")
-    scaled = {0: 0.8, 1: 1.4, -1: 0.6}
-    target1 = (
-        F.when(st == 0, F.when(x == 0, F.lit(EPSILON / 0.8))
-               .otherwise(F.coalesce(x / F.lit(0.8), F.lit(EPSILON / 0.8))))
-        .when(st == 1, F.when(x == 0, F.lit(EPSILON / scaled[1])).otherwise(x / F.lit(scaled[1])))
-        .when(st == -1, F.when(x == 0, F.lit(EPSILON / scaled[-1])).otherwise(x / F.lit(scaled[-1])))
-    )
+    target1 = None
+    for s, scale in GAUGE_SCALE.items():
+        shown = F.when(x == 0, F.lit(EPSILON / scale)).otherwise(
+            F.coalesce(x / F.lit(scale), F.lit(EPSILON / scale)) if s == 0 else x / F.lit(scale))
+        target1 = F.when(st == s, shown) if target1 is None else target1.when(st == s, shown)
     target2 = (
-        F.when(st == 0, F.when(var >= 0, var / F.lit(0.2)).otherwise(var / F.lit(-0.2)))
-        .when(st == 1, var / F.lit(0.4))
-        .otherwise(var / F.lit(-0.4))
+        F.when(st == 0, F.abs(var) / F.lit(NEUTRAL_SPAN))
+        .when(st == 1, var / F.lit(ALERT_SPAN))
+        .otherwise(var / F.lit(-ALERT_SPAN))
     )
     return [
         _display(x).alias(k),

@@ -144,8 +144,11 @@ def test_threshold_pivot_sums_repeated_rows(spark):
 
 
 def test_gauge_targets(spark):
-    df = spark.createDataFrame([(140.0, 0.4, 1), (0.0, 0.0, 0)], "K double, var_K double, status_K int")
+    df = spark.createDataFrame([(140.0, 0.4, 1), (0.0, 0.0, 0), (60.0, -0.4, -1), (None, -0.1, 0)],
+                               "K double, var_K double, status_K int")
     got = df.select(*alerts.gauge_columns("K")).collect()
+    assert (got[2].Target1_K, got[2].Target2_K) == (pytest.approx(100.0), pytest.approx(1.0))
+    assert (got[3].K, got[3].Target1_K, got[3].Target2_K) == (1e-7, pytest.approx(1.25e-7), pytest.approx(0.5))
     assert (got[0].Target1_K, got[0].Target2_K) == (pytest.approx(100.0), pytest.approx(1.0))
     assert (got[1].K, got[1].var_K) == (1e-7, 1e-7)
     assert (got[1].Target1_K, got[1].Target2_K) == (pytest.approx(1.25e-7), 0.0)
