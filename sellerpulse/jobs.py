@@ -386,3 +386,8 @@ def alert_digest(spark: SparkSession, root: str) -> DataFrame:
     pivot = threshold_pivot(spark, root)
     return alerts.alert_digest(alerts.campaign_alerts(campaign_daily(spark, root), pivot),
                                alerts.product_alerts(product_daily(spark, root), pivot))
+
+
+def campaign_alert_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive days a campaign KPI kept alerting against the same day last week."""
+    return alerts.campaign_alert_streaks(campaign_change_status(spark, root))

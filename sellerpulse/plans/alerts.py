@@ -7,7 +7,7 @@ division, how history is counted, and which statuses raise an alert.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellerpulse.operators.scoring import (
@@ -322,3 +322,33 @@ def alert_digest(campaign_alerts_df: DataFrame, product_alerts_df: DataFrame) ->
     direction = F.when(F.col("status") > 0, F.lit("up")).otherwise(F.lit("down"))
     return (rows.withColumn("direction", direction)
             .groupBy(*DIGEST_KEYS).agg(F.count(F.lit(1)).alias("alerts")))
+
+
+# ---------------------------------------------------------------- streaks
+
+STREAK_KEYS = CAMPAIGN_SERIES + ("kpi", "direction")
+
+
+def campaign_alert_streaks(change_status: DataFrame, comparison: str = LAST_WEEK) -> DataFrame:
+    """Runs of consecutive days on which a campaign KPI kept alerting in one direction.
+
+    From the campaign change-and-status rows of one comparison, every non-zero
+    KPI status is a (series, KPI, direction, day); consecutive days form one
+    run (gaps and islands: day number minus the row's rank is constant within
+    a run). A series has one row per day, so each window partition is bounded
+    by the number of days.
+    """
+    spec = CAMPAIGN_SPEC
+    entries = [F.struct(F.lit(k).alias("kpi"), F.col(f"status_{k}").alias("status")) for k in spec.kpis]
+    hits = (change_status.filter(F.col("comparison_type") == comparison)
+            .select("report_date", *CAMPAIGN_SERIES, F.inline(F.array(*entries)))
+            .filter(F.col("status") != 0)
+            .withColumn("direction", F.when(F.col("status") > 0, F.lit("up")).otherwise(F.lit("down"))))
+    order = Window.partitionBy(*STREAK_KEYS).orderBy("report_date")
+    island = F.unix_date("report_date") - F.row_number().over(order)
+    runs = hits.withColumn("__island", island).groupBy(*STREAK_KEYS, "__island").agg(
+        F.min("report_date").alias("start_date"),
+        F.max("report_date").alias("end_date"),
+        F.count(F.lit(1)).alias("days"),
+    )
+    return runs.drop("__island")

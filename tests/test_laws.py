@@ -135,3 +135,29 @@ def test_one_pass_facts_hold_one_version_per_key(spark, root):
     assert same_rows(marts.product_sales_daily(orders, versioned=True), marts.product_sales_daily(orders, versioned=False))
     assert same_rows(marts.account_ads_by_type(campaigns, versioned=True),
                      marts.account_ads_by_type(campaigns, versioned=False))
+
+
+def test_alert_streaks_match_brute_force(spark, root):
+    """Brute force: walk each (series, KPI, direction)'s alert days in order."""
+    status = jobs.campaign_change_status(spark, root).filter(F.col("comparison_type") == "SDLW")
+    days = {}
+    for r in status.collect():
+        for k in alerts.CAMPAIGN_SPEC.kpis:
+            s = r[f"status_{k}"]
+            if s:
+                key = (r.client_name, r.country_name, r.campaign_id, r.campaign_name, r.ad_type, k,
+                       "up" if s > 0 else "down")
+                days.setdefault(key, []).append(r.report_date)
+    want = set()
+    for key, ds in days.items():
+        ds.sort()
+        start = prev = ds[0]
+        for d in ds[1:] + [None]:
+            if d is not None and (d - prev).days == 1:
+                prev = d
+                continue
+            want.add(key + (start, prev, (prev - start).days + 1))
+            if d is not None:
+                start = prev = d
+    got = {tuple(r) for r in alerts.campaign_alert_streaks(jobs.campaign_change_status(spark, root)).collect()}
+    assert got == want
