@@ -3,7 +3,7 @@
 Layout below ``warehouse``:
 
 * ``stage/<stage>``  - incremental stage tables (partitioned by load day)
-* ``fact/<fact>``    - incremental facts (product ad fact, order fact)
+* ``fact/<fact>``    - incremental facts (campaign ad fact, product ad fact, order fact)
 * ``final/<output>`` - the published account KPI tree, campaign alerts and
   product alerts, replaced in full on every run
 
@@ -53,6 +53,10 @@ def run_daily(spark: SparkSession, root: str, warehouse: str, run_date: dt.date,
     inc.refresh_product_ad_fact(spark, ad_parents, product_fact_path, run_date, sales_14d_tenants, deny)
     order_fact_path = f"{warehouse}/fact/order_fact"
     inc.refresh_order_fact(spark, parents["stage_orders"], reports["catalog_report"], order_fact_path)
+    campaign_parents = {"sp": parents["stage_sp_campaigns"], "sb": parents["stage_sb_campaigns"],
+                        "sbv": parents["stage_sbv_campaigns"], "sd": parents["stage_sd_campaigns"]}
+    campaign_fact_path = f"{warehouse}/fact/campaign_ad_fact"
+    inc.refresh_campaign_ad_fact(spark, campaign_parents, campaign_fact_path)
 
     product_cols = facts.aggregate_product_ads(
         facts.product_ad_rows(*[current(n) for n in ("stage_sp_product_ads", "stage_sb_campaigns",
@@ -61,9 +65,10 @@ def run_daily(spark: SparkSession, root: str, warehouse: str, run_date: dt.date,
     catalog = staging.stage_catalog(reports["catalog_report"])
     order_cols = facts.order_fact(current("stage_orders"), catalog).columns
     order_fact = inc.read_fact(spark, order_fact_path, ["row_key"], order_cols)
-    campaign_fact = facts.campaign_ad_fact(facts.ad_feeds(
+    campaign_cols = facts.campaign_ad_fact(facts.ad_feeds(
         current("stage_sp_campaigns"), current("stage_sb_campaigns"),
-        current("stage_sbv_campaigns"), current("stage_sd_campaigns")))
+        current("stage_sbv_campaigns"), current("stage_sd_campaigns"))).columns
+    campaign_fact = inc.read_campaign_fact(spark, campaign_fact_path, campaign_cols)
     traffic = facts.traffic_fact(current("stage_traffic"))
     pivot = threshold_pivot(reports.thresholds)
 
