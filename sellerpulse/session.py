@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -17,15 +19,33 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Written tables and streaming checkpoints go below it, so that they survive
-    the loss of any executor. Raises when the setting is missing: a
-    machine-local folder is never a safe default on a cluster.
+    the loss of any executor. A session that runs in this process alone
+    (master ``local[...]``) gets a folder of its own where the setting is
+    missing; on a cluster that is an error, as machine-local folders are not
+    shared.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return d.rstrip("/")
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        folder = f"file://{tempfile.mkdtemp(prefix='sellerpulse-')}"
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the shared checkpoint folder for one run of a job."""
-    return f"{shared_dir(spark)}/sellerpulse/{name}-{uuid.uuid4().hex[:12]}"
+    """The path of a fresh folder below the shared folder, removed when the session's JVM ends."""
+    path = f"{shared_dir(spark)}/sellerpulse/{name}-{uuid.uuid4().hex[:12]}"
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return path
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back: later steps neither
+    recompute it nor depend on an executor that has been lost."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
