@@ -35,17 +35,19 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """The path of a fresh folder below the shared folder, removed when the session's JVM ends."""
+    """A fresh folder below the shared folder, removed when the session's JVM ends."""
     path = f"{shared_dir(spark)}/sellerpulse/{name}-{uuid.uuid4().hex[:12]}"
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
     return path
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back: later steps neither
     recompute it nor depend on an executor that has been lost."""
-    path = scratch_dir(df.sparkSession, name)
+    path = f"{scratch_dir(df.sparkSession, name)}/table"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
