@@ -8,8 +8,6 @@ all bytes, and so its shard.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -20,15 +18,10 @@ from sellerpulse.session import written
 RANGES, SAMPLES = 25, 40
 
 
-def _range_of(df: DataFrame, splitters: list[int]) -> DataFrame:
-    """Adds ``range``: how many splitters are not above ``key``, by binary search."""
-    df = df.withColumn("range", F.lit(0))
-    bounds = F.from_json(F.lit(json.dumps(splitters)), "array<bigint>")
-    step = 1 << len(splitters).bit_length()
-    while step := step // 2:
-        reached = (F.col("range") + step <= len(splitters)) & (F.get(bounds, F.col("range") + (step - 1)) <= F.col("key"))
-        df = df.withColumn("range", F.col("range") + F.when(reached, step).otherwise(0))
-    return df
+def _range_of(key: str, splitters: list[int]) -> Column:
+    """How many splitters are not above the key."""
+    listed = ", ".join(f"{x}L" for x in splitters)
+    return F.expr(f"size(filter(cast(array({listed}) as array<bigint>), x -> x <= {key}))")
 
 
 def _before(value: str, window: W) -> Column:
@@ -67,7 +60,7 @@ def size_shards(docs: DataFrame, shards: int = 40, overhead: int = 16,
     drawn = units.where(F.pmod(F.xxhash64("key", "piece", F.lit("draw")), F.lit(1 << 30)) < chance * (1 << 30))
     quantiles = ", ".join(str(i / ranges) for i in range(1, ranges))
     splitters = drawn.agg(F.expr(f"percentile_approx(key, array({quantiles}), {10 * ranges})")).first()[0]
-    units = _range_of(units, sorted(set(splitters or [])))
+    units = written(units.withColumn("range", _range_of("key", splitters or [])), "ranged-units")
 
     # One row per range: few, whatever the size of the corpus.
     starts = (units.groupBy("range").agg(F.sum("bytes").alias("all"))
