@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerpulse.llm import bpe, exact_dedup, mixing, quality, shards, simhash
+from sellerpulse.llm import bpe, exact_dedup, mixing, neighbours, quality, shards, simhash, spotsigs, warc
+from sellerpulse.session import scratch_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -77,3 +78,44 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Draws from all documents in a mix as even as reading no source more than four times allows."""
     return mixing.mix_sources(_table(spark, root, "documents"), max_repeats=4.0)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages as web archive records, written to packages and read back."""
+    folder = scratch_dir(spark, "web-archive")
+    packages = warc.write_packages(_table(spark, root, "pages"), folder, date="2025-01-01T00:00:00Z")
+    return warc.read_packages(packages).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def edited_text(text: str, following: str) -> str:
+    """A text whose second half is replaced by the start of the following one."""
+    half = len(text) // 2
+    return text[:len(text) - half] + following[:half]
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """How well fingerprints tell half-edited texts and other documents from equal ones.
+
+    Each document is compared with a copy whose second half comes from the next
+    document, and with that next document.
+    """
+    def run(rows: Iterator[tuple[int, str, str]]) -> Iterator[pa.RecordBatch]:
+        held, of_next = [], None
+        for doc_id, text, following in rows:
+            edited = edited_text(text, following).encode()
+            own = of_next if of_next is not None else spotsigs.signatures(text.encode())
+            changed, of_next = spotsigs.signatures(edited), spotsigs.signatures(following.encode())
+            held.append({
+                "doc_id": doc_id, "n_chars": len(text), "edited_sha256": hashlib.sha256(edited).hexdigest(),
+                "fingerprint": spotsigs.written_form(own), "edited_fingerprint": spotsigs.written_form(changed),
+                "near_edited": spotsigs.similarity(own, changed), "near_next": spotsigs.similarity(own, of_next)})
+            if len(held) == 500:
+                yield pa.RecordBatch.from_pylist(held)
+                held = []
+        if held:
+            yield pa.RecordBatch.from_pylist(held)
+
+    return neighbours.map_with_next(
+        _table(spark, root, "documents"), run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+                                               "edited_fingerprint string, near_edited double, near_next double")
