@@ -73,11 +73,11 @@ def duplicate_groups(docs: DataFrame, keep: str = "smallest", normalise: Callabl
     ``kept``, and ``text_sha256`` of the text compared. ``normalise`` maps the
     text column to what is compared; by default that is the text as it is. A
     missing text is an empty one. Of repeated rows with the number that stays,
-    each is kept. Other columns are ignored.
+    each is kept. Rows without a number are left out and other columns ignored.
     """
     pick = {"smallest": np.min, "largest": np.max}[keep]
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"),
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"),
                        (normalise(text) if normalise else text).cast("binary").alias("text"))
     order = [F.substring("text", 1, START), F.xxhash64("text")]
     ranges = rows.repartitionByRange(*order, "doc_id").sortWithinPartitions(*order, "text")

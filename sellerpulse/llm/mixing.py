@@ -81,10 +81,11 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
     for its first reading) and ``part``: the draws are dealt to parts 0 to
     ``parts - 1``, each of which has the target mix. A missing source is a source
     of its own. Documents without tokens are drawn with each whole reading of
-    their source, and once if the source has no tokens at all.
+    their source, and once if the source has no tokens at all. Rows without a
+    number are left out.
     """
     count = F.regexp_count(F.col(text_col), F.lit(r"\S+")) if tokens is None else tokens
-    rows = written(docs.select(
+    rows = written(docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
         F.to_json(F.struct(F.col(source_col).alias("source"))).alias("of"),  # a missing source is one too
         F.coalesce(count.cast("long"), F.lit(0)).alias("tokens")), "document-tokens")
@@ -120,4 +121,4 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
 def mixed_documents(docs: DataFrame, max_repeats: float = 2.0) -> DataFrame:
     """The documents as often as a mix draws them, each at least once."""
     drawn = mix_sources(docs, max_repeats=max_repeats).select("doc_id", "epoch").distinct()
-    return docs.join(drawn, "doc_id").select(docs.columns)
+    return docs.join(drawn, "doc_id").select([docs[c] for c in docs.columns])

@@ -14,10 +14,10 @@ def map_with_next(docs: DataFrame, function: Callable[[Iterator[tuple[int, str,
     """Applies a function to ``(doc_id, text, next text)`` in descending order of ``doc_id``.
 
     After the last document comes the first; a single document is its own next
-    one. A missing text is empty. The texts are shuffled once, into ranges of
+    one. A missing text is empty; rows without a number are left out. The texts are shuffled once, into ranges of
     numbers; the first document of each range also goes to the end of the range before it.
     """
-    rows = docs.select((-F.col("doc_id").cast("long")).alias("place"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.where("doc_id is not null").select((-F.col("doc_id").cast("long")).alias("place"), F.coalesce("text", F.lit("")).alias("text"))
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     quantiles = ", ".join(str(i / ranges) for i in range(1, ranges)) or "0"
     splitters = rows.agg(F.expr(f"percentile_approx(place, array({quantiles}))")).first()[0] or []

@@ -57,7 +57,7 @@ def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, np.ascontiguousarray(found.T))],
                                              ["doc_id", *FEATURES])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     return rows.mapInArrow(run, "doc_id long, " + ", ".join(f"{x} double" for x in FEATURES))
 
 
@@ -112,7 +112,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sh
     Returns one row per document: ``doc_id``, ``held_out``, ``score`` (0 to 1,
     higher for label 1) and ``predicted`` (1 from ``threshold``). Only the text
     enters a score; a missing text counts as empty. Rows without a label teach
-    nothing. If only one label is known every score is that label, and 1 if none is.
+    nothing, rows without a number have no score. If only one label is known every score is that label, and 1 if none is.
     """
     found = written(document_statistics(docs, id_col, text_col), "document-statistics")
     known = (labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).cast("long").alias("doc_id"),

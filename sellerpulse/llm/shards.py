@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from sellerpulse.session import written
 
-#: Ranges for each shard, and sampled keys for each range.
-RANGES, SAMPLES = 25, 40
+#: Ranges for each shard, sampled keys for each range, and pieces for a range's worth of copies.
+RANGES, SAMPLES, PIECES = 25, 40, 4
 
 
 def _range_of(key: str, splitters: list[int]) -> Column:
@@ -39,10 +39,10 @@ def size_shards(docs: DataFrame, shards: int = 40, overhead: int = 16,
     the shard, without gaps from 0. Equal texts share a shard, unless they
     alone exceed an even share: then their documents are spread. A shard misses
     an even share by no more than what stays together at its two ends.
-    Repeated rows are dealt one by one; an empty table gives an empty result.
+    Repeated rows are dealt one by one, rows without a number left out; an empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = written(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("key"),
+    rows = written(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("key"),
                                (F.octet_length(text).cast("long") + overhead).alias("size"),
                                F.crc32(text.cast("binary")).alias("text_crc32")), "document-sizes")
     total = rows.agg(F.sum("size")).first()[0] or 1
@@ -51,7 +51,7 @@ def size_shards(docs: DataFrame, shards: int = 40, overhead: int = 16,
     # A text whose copies overfill a range is dealt in pieces. There are fewer such texts than ranges.
     large = (rows.groupBy("key").agg(F.sum("size").alias("bytes"), F.count("*").alias("copies"))
              .where((F.col("bytes") * ranges > total) & (F.col("copies") > 1))
-             .select("key", F.ceil(F.col("bytes") * ranges / total).cast("int").alias("pieces")))
+             .select("key", F.ceil(F.col("bytes") * ranges * PIECES / total).cast("int").alias("pieces")))
     piece = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int"), F.lit(0))
     rows = rows.join(F.broadcast(large), "key", "left").withColumn("piece", piece).drop("pieces")
     units = written(rows.groupBy("key", "piece").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")), "units")

@@ -62,7 +62,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
                                              ["doc_id", "fingerprint"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     return rows.mapInArrow(run, "doc_id long, fingerprint long")
 
 
@@ -186,7 +186,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, cell_row
     bigint), ``component_id`` (the smallest document number reachable over
     links of at most ``radius`` differing bits, itself included). Equal
     fingerprints are linked; documents without words share fingerprint 0.
-    Repeated rows are repeated in the result; other columns are ignored.
+    Repeated rows are repeated in the result; rows without a number are left out
+    and other columns ignored.
     """
     prints = written(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
     nodes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")

@@ -85,9 +85,10 @@ def write_packages(pages: DataFrame, folder: str, date: str, least_bytes: int =
     ``pages`` has ``page_id``, ``url`` and ``html``; a missing page is an empty
     one, a missing address becomes the page's own name. Of pages with equal payloads of
     at least ``least_bytes`` the smallest number has the response; the others revisit
-    it. Returns the packages' ``path`` and number of ``records``. Each attempt
+    it. Pages without a number are left out. Returns the packages' ``path`` and number of ``records``. Each attempt
     of a task writes under a name of its own, and only finished ones are returned.
     """
+    pages = pages.where("page_id is not null").select("page_id", "url", "html")
     rows = (pages.join(first_pages(pages, least_bytes), "page_id", "left")
             .select(F.col("page_id").cast("long"), "url", F.col("html").cast("binary"), F.col("first").cast("long")))
 
