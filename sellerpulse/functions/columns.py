@@ -150,10 +150,6 @@ def round_whole(c: str | Column, precision: int = 28) -> Column:
     return F.round(col(c), 0).cast(T.DecimalType(precision, 0))
 
 
-def sum_or_zero(c: str | Column) -> Column:
-    return F.coalesce(F.sum(col(c)), F.lit(0))
-
-
 def as_key_text(c: str, dtype: T.DataType) -> Column:
     """Text form of a value inside a row key: dates yyyy-MM-dd, timestamps in UTC seconds."""
     if isinstance(dtype, T.DateType):

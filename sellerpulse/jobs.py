@@ -273,9 +273,9 @@ def product_level_alerts(spark: SparkSession, root: str) -> DataFrame:
     return alerts.product_level_alerts(product_daily(spark, root), threshold_pivot(spark, root))
 
 
-def product_alerts(spark: SparkSession, root: str) -> DataFrame:
+def product_alerts(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Product comparisons that crossed a threshold, plus level alerts."""
-    return alerts.product_alerts(product_daily(spark, root), threshold_pivot(spark, root))
+    return alerts.product_alerts(product_daily(spark, root, as_of), threshold_pivot(spark, root))
 
 
 def account_base(spark: SparkSession, root: str) -> DataFrame:

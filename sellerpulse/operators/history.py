@@ -6,6 +6,9 @@ exactly -n; trailing means are range frames [-n, -1]. All frames share one
 partitioning and ordering, so Spark evaluates every metric and offset in a
 single window operator after one shuffle, where the equivalent self-joins
 would shuffle and join once per offset.
+
+A row without a date has no calendar history and is in no other row's. Where
+rows are counted it comes last, so no dated row counts it.
 """
 
 from __future__ import annotations
@@ -23,35 +26,41 @@ AVERAGE_DAYS = (30, 90)
 
 def calendar_window(dims: Sequence[str], date_col: str = "report_date") -> WindowSpec:
     """Series ordered by day number, for range frames in days."""
-    return Window.partitionBy(*dims).orderBy(F.unix_date(F.col(date_col)))
+    day = F.unix_date(F.col(date_col))
+    return Window.partitionBy(*dims, day.isNull()).orderBy(day)
 
 
 def row_window(dims: Sequence[str], date_col: str = "report_date") -> WindowSpec:
     """Series ordered by day, for frames counted in rows."""
-    return Window.partitionBy(*dims).orderBy(F.col(date_col))
+    return Window.partitionBy(*dims).orderBy(F.col(date_col).asc_nulls_last())
+
+
+def _dated(value: str | Column, date_col: str) -> Column:
+    """The value of a dated row, else NULL."""
+    return F.when(F.col(date_col).isNotNull(), F.col(value) if isinstance(value, str) else value)
 
 
-def calendar_lag(value: str | Column, w: WindowSpec, days: int) -> Column:
+def calendar_lag(value: str | Column, w: WindowSpec, days: int, date_col: str = "report_date") -> Column:
     """The series' value exactly ``days`` calendar days earlier; NULL without a row that day."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.max(v).over(w.rangeBetween(-days, -days))
+    return F.max(_dated(value, date_col)).over(w.rangeBetween(-days, -days))
 
 
-def trailing_sum_count(value: str | Column, w: WindowSpec, days: int) -> tuple[Column, Column]:
+def trailing_sum_count(value: str | Column, w: WindowSpec, days: int,
+                       date_col: str = "report_date") -> tuple[Column, Column]:
     """Sum and row count over the rows dated d - days .. d - 1."""
-    v = F.col(value) if isinstance(value, str) else value
     frame = w.rangeBetween(-days, -1)
-    return F.sum(v).over(frame), F.count(F.lit(1)).over(frame)
+    return F.sum(_dated(value, date_col)).over(frame), F.count(date_col).over(frame)
 
 
-def open_sum_count(value: str | Column, w: WindowSpec, days: int) -> tuple[Column, Column]:
+def open_sum_count(value: str | Column, w: WindowSpec, days: int,
+                   date_col: str = "report_date") -> tuple[Column, Column]:
     """Sum and count over rows dated on or after d - days, except the row itself.
 
     This reproduces a baseline with no upper bound: later days are averaged in.
     """
-    v = F.col(value) if isinstance(value, str) else value
+    v = _dated(value, date_col)
     frame = w.rangeBetween(-days, Window.unboundedFollowing)
-    return (F.sum(v).over(frame) - v), (F.count(F.lit(1)).over(frame) - F.lit(1))
+    return (F.sum(v).over(frame) - v), (F.count(date_col).over(frame) - F.lit(1))
 
 
 def mean_or_null(total: Column, count: Column) -> Column:

@@ -2,8 +2,7 @@
 
 A ``ScoreSpec`` lists a grain's series dimensions, base metrics, ratios and
 threshold families. The scorer adds history columns in one window pass,
-attaches the tenant's monthly thresholds (a small table, broadcast after a
-size check), stacks the five baseline comparisons with one generator instead
+attaches the tenant's monthly thresholds, stacks the five baseline comparisons with one generator instead
 of five unions, and derives change and status for every KPI in one select.
 """
 
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 
 from sellerpulse.functions import columns as C
 from sellerpulse.operators import history as H
-from sellerpulse.operators.joins import sized_broadcast
 
 # The 18 threshold KPI names of the long threshold table.
 THRESHOLD_KPIS = (
@@ -94,41 +92,31 @@ _hist = history_column
 
 
 def with_history(df: DataFrame, spec: ScoreSpec) -> DataFrame:
-    """Add lag and mean columns for every base metric in one window pass."""
-    cols: list[Column] = []
-    if spec.history == "calendar":
-        w = H.calendar_window(spec.dims, spec.date_col)
-        for m in spec.metrics:
-            for n in H.LAGS:
-                cols.append(F.coalesce(H.calendar_lag(m, w, n), F.lit(0)).alias(_hist(m, f"l{n}")))
-            for n in H.AVERAGE_DAYS:
-                s, c = H.trailing_sum_count(m, w, n)
-                cols.append(F.coalesce(H.mean_or_null(s, c), F.lit(0.0)).alias(_hist(m, f"a{n}")))
-    elif spec.history == "rows":
-        w = H.row_window(spec.dims, spec.date_col)
-        for m in spec.metrics:
-            for n in H.LAGS:
-                cols.append(H.row_lag(m, w, n).alias(_hist(m, f"l{n}")))
-            for n in H.AVERAGE_DAYS:
-                cols.append(H.row_average(m, w, n).alias(_hist(m, f"a{n}")))
-    else:
-        raise ValueError(f"unknown history kind {spec.history!r}")
-    return df.select("*", *cols)
+    """Add lag and mean columns for every base metric in one window pass.
 
+    All metrics of an earlier day are fetched together, as one value.
+    """
+    if spec.history not in ("calendar", "rows"):
+        raise ValueError(f"unknown history kind {spec.history!r}")
+    calendar, day = spec.history == "calendar", F.struct(*spec.metrics)
+    w = (H.calendar_window if calendar else H.row_window)(spec.dims, spec.date_col)
+    lags = [(H.calendar_lag(day, w, n, spec.date_col) if calendar else F.lag(day, n).over(w)).alias(f"__lag{n}")
+            for n in H.LAGS]
+    means = {}
+    for n in H.AVERAGE_DAYS:
+        for m in spec.metrics:
+            mean = H.mean_or_null(*H.trailing_sum_count(m, w, n, spec.date_col)) if calendar else H.row_average(m, w, n)
+            means[_hist(m, f"a{n}")] = F.coalesce(mean, F.lit(0.0)) if calendar else mean
+    return df.select("*", *lags, *[c.alias(name) for name, c in means.items()]).selectExpr(
+        *df.columns, *means, *[f"coalesce(__lag{n}.{m}, 0) as {_hist(m, f'l{n}')}" for m in spec.metrics for n in H.LAGS])
 
-def _baseline_values(m: str, label: str) -> Column:
-    def h(tag: str) -> Column:
-        return F.col(_hist(m, tag)).cast("double")
 
-    if label == LAST_4_WEEKS:
-        return (h("l7") + h("l14") + h("l21") + h("l28")) / F.lit(4.0)
-    if label == LAST_WEEK:
-        return h("l7")
-    if label == LAST_YEAR:
-        return h("l364")
-    if label == LAST_30:
-        return h("a30")
-    return h("a90")
+def _baseline_value(m: str, label: str) -> str:
+    """SQL for one metric's baseline."""
+    tags = {LAST_4_WEEKS: ("l7", "l14", "l21", "l28"), LAST_WEEK: ("l7",), LAST_YEAR: ("l364",),
+            LAST_30: ("a30",), LAST_90: ("a90",)}[label]
+    parts = " + ".join(f"cast({_hist(m, tag)} as double)" for tag in tags)
+    return f"({parts}) / {len(tags)}D"
 
 
 def stack_baselines(df: DataFrame, spec: ScoreSpec) -> DataFrame:
@@ -137,76 +125,70 @@ def stack_baselines(df: DataFrame, spec: ScoreSpec) -> DataFrame:
     Ratio baselines are computed from baseline numerator and denominator,
     never as means of daily ratios.
     """
-    structs = [
-        F.struct(F.lit(label).alias("comparison_type"),
-                 *[_baseline_values(m, label).alias(f"base_{m}") for m in spec.metrics])
-        for label in COMPARISONS
-    ]
+    structs = ", ".join(
+        f"named_struct('comparison_type', '{label}', "
+        + ", ".join(f"'base_{m}', {_baseline_value(m, label)}" for m in spec.metrics) + ")"
+        for label in COMPARISONS)
     hist_cols = {_hist(m, t) for m in spec.metrics
                  for t in [f"l{n}" for n in H.LAGS] + [f"a{n}" for n in H.AVERAGE_DAYS]}
     keep = [c for c in df.columns if c not in hist_cols]
-    stacked = df.select(*keep, F.inline(F.array(*structs)))
-    ratio_cols = []
-    for r in spec.ratios:
-        num, den = F.col(f"base_{r.num}"), F.col(f"base_{r.den}")
-        if spec.ratio_rule == "fallback":
-            ratio_cols.append(C.ratio_with_fallback(num, den, r.scale).alias(f"base_{r.name}"))
-        else:
-            ratio_cols.append((C.safe_ratio(num, den) * F.lit(r.scale)).alias(f"base_{r.name}"))
-    return stacked.select("*", *ratio_cols)
+    stacked = df.select(*keep, F.expr(f"inline(array({structs}))"))
+    return stacked.selectExpr("*", *[f"{_baseline_ratio(r, spec.ratio_rule)} as base_{r.name}" for r in spec.ratios])
+
+
+def _baseline_ratio(r: Ratio, rule: str) -> str:
+    """SQL for a ratio of two baselines, which are doubles."""
+    num, den = f"base_{r.num}", f"base_{r.den}"
+    undefined = f"coalesce({den}, 0) = 0"
+    if rule == "safe":
+        return f"case when not ({undefined}) then {num} / {den} * {r.scale}D end"
+    return (f"case when {undefined} and {num} > 0 then {r.scale}D "
+            f"when {undefined} or {num} is null then 0D else {num} * {r.scale}D / {den} end")
 
 
 def attach_thresholds(df: DataFrame, pivot: DataFrame, how: str = "inner",
                       date_col: str = "report_date") -> DataFrame:
     """Join each row with its tenant's limits for the row's month name.
 
-    The pivot grows with tenants x countries x 12, not with report volume;
-    it is broadcast only after its size is checked.
+    The pivot grows with tenants x countries x 12, not with report volume, so
+    adaptive execution broadcasts it where its measured bytes allow.
     """
     p = pivot.withColumnRenamed("client_name", "__t_client")
-    small = sized_broadcast(p)
     cond = (
         (F.col("client_name") == F.col("__t_client"))
         & (F.col("country_name") == F.col("countryname"))
         & (C.month_name(date_col) == F.col("month"))
     )
-    return df.join(small, cond, how).drop("__t_client", "countryname", "month")
+    return df.join(p, cond, how).drop("__t_client", "countryname", "month")
 
 
-def change(x: Column, b: Column, rule: str) -> Column:
-    """Relative change of x against baseline b."""
+def change(x: str, b: str, rule: str) -> str:
+    """SQL for the relative change of x against baseline b, both doubles."""
     if rule == "one":
-        return (F.when(b != 0, (x - b) / b)
-                .when(x != 0, F.lit(1.0))
-                .otherwise(F.lit(0.0)))
-    return F.coalesce(F.when(b != 0, (x - b) / b), F.lit(0.0))
+        return f"case when {b} != 0 then ({x} - {b}) / {b} when {x} != 0 then 1D else 0D end"
+    return f"coalesce(case when {b} != 0 then ({x} - {b}) / {b} end, 0D)"
 
 
-def status(x: Column, b: Column, var: Column, thv: Column, thp: Column) -> Column:
-    """-1 / +1 when the change passes the relative limit and the gap the absolute one."""
-    gap = F.abs(x - b) > thv.cast("double")
-    return (F.when((var < -thp.cast("double")) & gap, F.lit(-1))
-            .when((var > thp.cast("double")) & gap, F.lit(1))
-            .otherwise(F.lit(0)))
+def status(x: str, b: str, var: str, thv: str, thp: str) -> str:
+    """SQL for -1 / +1 when the change passes the relative limit and the gap the absolute one, else 0."""
+    gap = f"abs({x} - {b}) > cast({thv} as double)"
+    return (f"case when {var} < -cast({thp} as double) and {gap} then -1 "
+            f"when {var} > cast({thp} as double) and {gap} then 1 else 0 end")
 
 
 def score(df: DataFrame, spec: ScoreSpec) -> DataFrame:
-    """Add var_<KPI> and status_<KPI> for every KPI (needs base_ and thv_/thp_ columns)."""
-    cols = []
-    for k in spec.kpis:
-        x = F.col(k).cast("double")
-        b = F.col(f"base_{k}")
-        var = change(x, b, spec.change)
-        fam = spec.families[k]
-        cols.append(var.alias(f"var_{k}"))
-        cols.append(status(x, b, var, F.col(f"thv_{fam}"), F.col(f"thp_{fam}"))
-                    .cast("int").alias(f"status_{k}"))
-    return df.select("*", *cols)
+    """Add var_<KPI> and status_<KPI> for every KPI (needs base_ and thv_/thp_ columns).
+
+    The formulas are SQL text: with dozens of KPIs, building each from column
+    objects would take longer than running the query on a small table.
+    """
+    changes = df.selectExpr("*", *[
+        f"{change(f'cast({k} as double)', f'base_{k}', spec.change)} as var_{k}" for k in spec.kpis])
+    return changes.selectExpr("*", *[
+        status(f"cast({k} as double)", f"base_{k}", f"var_{k}", f"thv_{spec.families[k]}", f"thp_{spec.families[k]}")
+        + f" as status_{k}" for k in spec.kpis])
 
 
 def any_status(kpis: Sequence[str]) -> Column:
     """True when one of the KPIs has a non-zero status."""
-    out = F.lit(False)
-    for k in kpis:
-        out = out | (F.col(f"status_{k}") != 0)
-    return out
+    return F.expr(" or ".join(f"status_{k} != 0" for k in kpis) or "false")

@@ -204,10 +204,9 @@ def account_base(ads_by_type: DataFrame, pivot: DataFrame, organic: DataFrame,
           .join(sessions, on=list(ACCOUNT), how="left")
           .join(by_type, on=list(ACCOUNT), how="left"))
     base = df.select(*ACCOUNT, *ACCOUNT_METRICS)
-    ratios = [F.coalesce(F.when(F.col(r.den).cast("double") != 0,
-                                F.col(r.num).cast("double") / F.col(r.den).cast("double")),
-                         F.lit(0.0)).alias(r.name) for r in ACCOUNT_RATIOS]
-    return base.select("*", *ratios)
+    return base.selectExpr("*", *[
+        f"coalesce(case when {r.den} != 0 then cast({r.num} as double) / cast({r.den} as double) end, 0D) as {r.name}"
+        for r in ACCOUNT_RATIOS])
 
 
 HISTORY_SUFFIX = {"l7": "lag1w", "l14": "lag2w", "l21": "lag3w", "l28": "lag4w",
@@ -231,41 +230,34 @@ def account_daily(base: DataFrame) -> DataFrame:
 EPSILON = 1e-7
 
 
-def _display(c: F.Column) -> F.Column:
+def _display(c: str) -> str:
     """Zero or NULL shown as a tiny positive value, so gauges never divide by zero."""
-    return F.when(c == 0, F.lit(EPSILON)).otherwise(F.coalesce(c, F.lit(EPSILON)))
+    return f"coalesce(nullif({c}, 0D), {EPSILON}D)"
 
 
-# Gauge scale per status: the first target is the value over this factor.
-GAUGE_SCALE = {0: 0.8, 1: 1.4, -1: 0.6}
-# Second target: the change over 0.2 (no alert, absolute), 0.4 (up) or -0.4 (down).
-NEUTRAL_SPAN, ALERT_SPAN = 0.2, 0.4
+# A gauge's scale and the span of its change, by status: an alert downwards, none, one upwards.
+GAUGE_SCALE = {-1: 0.6, 0: 0.8, 1: 1.4}
+CHANGE_SPAN = {-1: -0.4, 0: 0.2, 1: 0.4}
 
 
-def gauge_columns(k: str) -> list[F.Column]:
-    """Display value, change, status and the two gauge targets of one KPI.
+def _by_status(values: dict[int, float], state: str) -> str:
+    return f"case {state} " + " ".join(f"when {n} then {x}D" for n, x in values.items()) + " end"
 
-    Target1 places the value on a gauge whose scale depends on the status
-    (a zero value is drawn at the tiny display value); Target2 places the
-    change, from the change before its zero is replaced for display.
+
+def gauge_columns(k: str) -> list[str]:
+    """SQL for the display value, change, status and the two gauge targets of one KPI.
+
+    Target1 is the displayed value over the gauge's scale. Target2 is the
+    change, before a zero is replaced for display, over its span; without an
+    alert its direction doesn't show.
     """
-    x, var, st = F.col(k).cast("double"), F.col(f"var_{k}"), F.col(f"status_{k}")
-    target1 = None
-    for s, scale in GAUGE_SCALE.items():
-        shown = F.when(x == 0, F.lit(EPSILON / scale)).otherwise(
-            F.coalesce(x / F.lit(scale), F.lit(EPSILON / scale)) if s == 0 else x / F.lit(scale))
-        target1 = F.when(st == s, shown) if target1 is None else target1.when(st == s, shown)
-    target2 = (
-        F.when(st == 0, F.abs(var) / F.lit(NEUTRAL_SPAN))
-        .when(st == 1, var / F.lit(ALERT_SPAN))
-        .otherwise(var / F.lit(-ALERT_SPAN))
-    )
+    shown, var, state = _display(f"cast({k} as double)"), f"var_{k}", f"coalesce(status_{k}, 0)"
     return [
-        _display(x).alias(k),
-        _display(var).alias(f"var_{k}"),
-        F.coalesce(st, F.lit(0)).alias(f"status_{k}"),
-        target1.alias(f"Target1_{k}"),
-        target2.alias(f"Target2_{k}"),
+        f"{shown} as {k}",
+        f"{_display(var)} as {var}",
+        f"{state} as status_{k}",
+        f"{shown} / {_by_status(GAUGE_SCALE, state)} as Target1_{k}",
+        f"if({state} = 0, abs({var}), {var}) / {_by_status(CHANGE_SPAN, state)} as Target2_{k}",
     ]
 
 
@@ -279,22 +271,16 @@ def account_kpi_tree(daily: DataFrame, thresholds: DataFrame) -> DataFrame:
     ])
     df = attach_thresholds(renamed, thresholds)
     scored = score(stack_baselines(df, spec), spec)
-    out = [F.col(c) for c in ACCOUNT] + [F.col("comparison_type")]
-    for k in spec.kpis:
-        out += gauge_columns(k)
-    return scored.select(*out)
+    return scored.selectExpr(*ACCOUNT, "comparison_type", *[c for k in spec.kpis for c in gauge_columns(k)])
 
 
 def account_gauge_targets(tree: DataFrame) -> DataFrame:
     """The KPI tree in long form: one row per account-day, comparison and KPI."""
     kpis = ACCOUNT_SPEC.kpis
-    entries = [
-        F.struct(F.lit(k).alias("kpi"), F.col(k).alias("value"), F.col(f"var_{k}").alias("var"),
-                 F.col(f"status_{k}").alias("status"), F.col(f"Target1_{k}").alias("target1"),
-                 F.col(f"Target2_{k}").alias("target2"))
-        for k in kpis
-    ]
-    return tree.select(*ACCOUNT, "comparison_type", F.inline(F.array(*entries)))
+    entries = ", ".join(
+        f"named_struct('kpi', '{k}', 'value', {k}, 'var', var_{k}, 'status', status_{k}, "
+        f"'target1', Target1_{k}, 'target2', Target2_{k})" for k in kpis)
+    return tree.select(*ACCOUNT, "comparison_type", F.expr(f"inline(array({entries}))"))
 
 
 

@@ -4,6 +4,7 @@ Layout below ``warehouse``:
 
 * ``stage/<stage>``  - incremental stage tables (partitioned by load day)
 * ``fact/<fact>``    - incremental facts (campaign ad fact, product ad fact, order fact)
+* ``quarantine/orders`` - order rows that fail validation, kept out of the stage
 * ``final/<output>`` - the published account KPI tree, campaign alerts and
   product alerts, replaced in full on every run
 
@@ -14,74 +15,82 @@ are written tables, which also cut the lineage of the mart plans.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellerpulse.operators.scoring import threshold_pivot
-from sellerpulse.plans import alerts, facts, incremental as inc, marts, staging
-from sellerpulse.session import ensure_utc
+from sellerpulse.plans import alerts, audits, facts, incremental as inc, marts, staging
+from sellerpulse.session import ensure_utc, written
 from sellerpulse.sources.reports import Reports
 from sellerpulse.sources.tables import replace_table
 
 OUTPUTS = ("account_kpi_tree", "campaign_alerts", "product_alerts")
 
 
+def _concurrently(jobs: dict[str, Callable[[], object]]) -> None:
+    """Runs independent jobs side by side; the first failure is raised once all have ended."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for done in [pool.submit(job) for job in jobs.values()]:
+            done.result()
+
+
 def run_daily(spark: SparkSession, root: str, warehouse: str, run_date: dt.date,
               as_of: dt.date | None = None, deny: Sequence[str] = (),
               sales_14d_tenants: Sequence[str] = ()) -> DataFrame:
-    """Run one day and return one row per published output with its row count."""
+    """Run one day and return one row per published output with its row count.
+
+    Tenants in ``deny`` appear in no stage, so in nothing built from them.
+    """
     ensure_utc(spark)
     reports = Reports(spark, root)
     as_of = as_of or run_date
-    parents: dict[str, inc.Parent] = {}
-    for spec in staging.STAGES.values():
-        raw = reports[spec.table]
-        stage_deny = deny if spec is staging.ORDERS else ()
-        path = f"{warehouse}/stage/{spec.name}"
-        inc.refresh_stage(spark, raw, spec, path, deny=stage_deny)
-        parents[spec.name] = inc.Parent(path, spec, staging.stage(raw, spec, stage_deny).schema)
+    raws = {s.name: reports[s.table] for s in staging.STAGES.values()}
+    raws[staging.ORDERS.name] = audits.quarantine_orders(raws[staging.ORDERS.name], f"{warehouse}/quarantine/orders")
+    parents = {s.name: inc.Parent(f"{warehouse}/stage/{s.name}", s, staging.stage(raws[s.name], s, deny).schema)
+               for s in staging.STAGES.values()}
+
+    def stage(p: inc.Parent) -> None:
+        if p.spec is staging.RETURNS:
+            inc.replace_stage(raws[p.spec.name], p.spec, p.path, deny)
+        else:
+            inc.refresh_stage(spark, raws[p.spec.name], p.spec, p.path, deny=deny)
+
+    _concurrently({name: partial(stage, p) for name, p in parents.items()})
 
     def current(name: str) -> DataFrame:
         p = parents[name]
         return inc.read_current(spark, p.path, p.spec.keys, [f.name for f in p.schema.fields])
 
-    ad_parents = {"sp": parents["stage_sp_product_ads"], "sb": parents["stage_sb_campaigns"],
-                  "sbv": parents["stage_sbv_campaigns"], "sd": parents["stage_sd_product_ads"]}
-    product_fact_path = f"{warehouse}/fact/product_ad_fact"
-    inc.refresh_product_ad_fact(spark, ad_parents, product_fact_path, run_date, sales_14d_tenants, deny)
-    order_fact_path = f"{warehouse}/fact/order_fact"
-    inc.refresh_order_fact(spark, parents["stage_orders"], reports["catalog_report"], order_fact_path)
-    campaign_parents = {"sp": parents["stage_sp_campaigns"], "sb": parents["stage_sb_campaigns"],
-                        "sbv": parents["stage_sbv_campaigns"], "sd": parents["stage_sd_campaigns"]}
-    campaign_fact_path = f"{warehouse}/fact/campaign_ad_fact"
-    inc.refresh_campaign_ad_fact(spark, campaign_parents, campaign_fact_path)
-
-    product_cols = facts.aggregate_product_ads(
-        facts.product_ad_rows(*[current(n) for n in ("stage_sp_product_ads", "stage_sb_campaigns",
-                                                     "stage_sbv_campaigns", "stage_sd_product_ads")])).columns
-    product_fact = inc.read_fact(spark, product_fact_path, list(facts.PRODUCT_AD_KEYS), product_cols)
-    catalog = staging.stage_catalog(reports["catalog_report"])
-    order_cols = facts.order_fact(current("stage_orders"), catalog).columns
-    order_fact = inc.read_fact(spark, order_fact_path, ["row_key"], order_cols)
-    campaign_cols = facts.campaign_ad_fact(facts.ad_feeds(
-        current("stage_sp_campaigns"), current("stage_sb_campaigns"),
-        current("stage_sbv_campaigns"), current("stage_sd_campaigns"))).columns
-    campaign_fact = inc.read_campaign_fact(spark, campaign_fact_path, campaign_cols)
+    def feeds(*names: str) -> dict[str, inc.Parent]:
+        return {feed: parents[name] for feed, name in zip(("sp", "sb", "sbv", "sd"), names, strict=True)}
+
+    brands = ("stage_sb_campaigns", "stage_sbv_campaigns")
+    campaign_ads = feeds("stage_sp_campaigns", *brands, "stage_sd_campaigns")
+    product_ads = feeds("stage_sp_product_ads", *brands, "stage_sd_product_ads")
+    paths = {name: f"{warehouse}/fact/{name}" for name in ("campaign_ad_fact", "product_ad_fact", "order_fact")}
+    _concurrently({
+        "campaign_ad_fact": lambda: inc.refresh_campaign_ad_fact(spark, campaign_ads, paths["campaign_ad_fact"]),
+        "product_ad_fact": lambda: inc.refresh_product_ad_fact(
+            spark, product_ads, paths["product_ad_fact"], run_date, sales_14d_tenants, deny),
+        "order_fact": lambda: inc.refresh_order_fact(
+            spark, parents["stage_orders"], reports["catalog_report"], paths["order_fact"]),
+    })
+    # Facts read through their current state hold one version per key.
+    campaign_fact = inc.read_campaign_fact(spark, paths["campaign_ad_fact"])
+    product_fact = inc.read_fact(spark, paths["product_ad_fact"], facts.PRODUCT_AD_KEYS)
+    order_fact = inc.read_fact(spark, paths["order_fact"], ["row_key"])
     traffic = facts.traffic_fact(current("stage_traffic"))
     pivot = threshold_pivot(reports.thresholds)
 
-    # Facts read through their current state hold one version per key.
     by_type = marts.account_ads_by_type(campaign_fact, versioned=False)
     sales_daily = marts.account_sales_daily(order_fact, versioned=False)
     base = alerts.account_base(by_type, marts.ad_type_pivot(by_type),
                                marts.organic_split(sales_daily, by_type),
                                marts.account_sessions_daily(traffic))
-    tree = alerts.account_kpi_tree(alerts.account_daily(base), pivot)
-
-    campaigns = alerts.campaign_alerts(marts.campaign_daily(product_fact), pivot)
-
     product = marts.product_daily(
         marts.product_sales_daily(order_fact, versioned=False),
         marts.product_ads_daily(product_fact),
@@ -90,14 +99,14 @@ def run_daily(spark: SparkSession, root: str, warehouse: str, run_date: dt.date,
         marts.sales_velocity_30d(order_fact, as_of),
         marts.product_stock_daily(current("stage_inventory")),
     )
-    products = alerts.product_alerts(product, pivot)
-
-    published = {"account_kpi_tree": tree, "campaign_alerts": campaigns, "product_alerts": products}
-    summary = None
-    for name in OUTPUTS:
-        path = f"{warehouse}/final/{name}"
-        replace_table(published[name], path)
-        counted = spark.read.parquet(path).groupBy().count().select(
-            F.lit(name).alias("output"), F.lit(run_date).alias("run_date"), F.col("count").alias("rows"))
-        summary = counted if summary is None else summary.unionByName(counted)
-    return summary
+    # The wide account series is written before it is scored against five baselines.
+    base = written(base, "account-base")
+    published = {
+        "account_kpi_tree": alerts.account_kpi_tree(alerts.account_daily(base), pivot),
+        "campaign_alerts": alerts.campaign_alerts(marts.campaign_daily(product_fact), pivot),
+        "product_alerts": alerts.product_alerts(written(product, "product-daily"), pivot),
+    }
+    _concurrently({name: partial(replace_table, published[name], f"{warehouse}/final/{name}") for name in OUTPUTS})
+    counts = [spark.read.parquet(f"{warehouse}/final/{name}").groupBy().count().select(
+        F.lit(name).alias("output"), F.lit(run_date).alias("run_date"), F.col("count").alias("rows")) for name in OUTPUTS]
+    return reduce(DataFrame.unionByName, counts)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sellerpulse.functions import columns as C
-from sellerpulse.operators.joins import sized_broadcast
 
 MONEY = T.DecimalType(18, 4)
 MONEY_SUM = T.DecimalType(28, 4)
@@ -231,8 +230,8 @@ def order_fact(orders: DataFrame, catalog: DataFrame, mark_excluded: bool = Fals
     ``orders`` are staged order lines, ``catalog`` the staged catalog. The
     fact's key contains the staged order-line key, so each group is one line:
     units, sales and order count are the line's own values. The link table is
-    bounded by the product catalog, not by order volume, and is broadcast
-    when its size allows.
+    bounded by the product catalog, not by order volume; adaptive execution
+    broadcasts it where its measured bytes allow, and splits hot products where not.
 
     With ``mark_excluded`` the lines that are not marketplace sales are kept
     with ``deleted = true``, so that an incremental table can retire an
@@ -240,7 +239,7 @@ def order_fact(orders: DataFrame, catalog: DataFrame, mark_excluded: bool = Fals
     """
     lines = orders.withColumn("order_date", C.local_date("purchase_date"))
     lines = lines.withColumn("deleted", ~is_marketplace_sale()) if mark_excluded else lines.filter(is_marketplace_sale())
-    links = sized_broadcast(catalog_links(catalog))
+    links = catalog_links(catalog)
     joined = lines.join(links, on=["client_name", "asin", "sales_channel"], how="left")
     df = joined.select(
         *ORDER_FACT_COLUMNS,

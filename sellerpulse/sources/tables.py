@@ -7,10 +7,11 @@ place when the job commits, so a task or executor lost mid-write is simply
 retried. A stopped job leaves either the old or the new version of each
 partition, and rerunning the same run rewrites every partition it touches.
 
-Each incremental target keeps a one-row run state in ``<target>/_state``
-(folders starting with '_' are invisible to readers of the table): the
-newest load time written and the newest source load seen by the last
-finished run. If the state is lost, jobs fall back to scanning the target.
+Each incremental target keeps a record of its finished runs in
+``<target>/_state`` (folders starting with '_' are invisible to readers of the
+table), one row per run. Every value in it only ever grows, so the greatest ones are
+the state, and a run adds its row without touching earlier ones. A target without a
+finished run counts as new, whatever a stopped run has left in it.
 """
 
 from __future__ import annotations
@@ -37,10 +38,6 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = N
         raise
 
 
-def has_rows(df: DataFrame | None) -> bool:
-    return df is not None and not df.isEmpty()
-
-
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str = PARTITION) -> None:
     """Replace the partitions present in ``df`` and leave all others."""
     (df.write.mode("overwrite")
@@ -86,10 +83,9 @@ def read_state(spark: SparkSession, target: str) -> RunState | None:
     df = read_or_none(spark, state_path(target), STATE_SCHEMA)
     if df is None:
         return None
-    rows = df.collect()
-    if not rows:
-        return None
-    return RunState(rows[0].max_load_ms, rows[0].horizon_ms, rows[0].latest_part)
+    names = STATE_SCHEMA.fieldNames()
+    row = df.agg(F.count("*").alias("runs"), *[F.max(c).alias(c) for c in names]).first()
+    return RunState(*[row[c] for c in names]) if row.runs else None
 
 
 def write_state(spark: SparkSession, target: str, state: RunState) -> None:
@@ -98,4 +94,4 @@ def write_state(spark: SparkSession, target: str, state: RunState) -> None:
         F.lit(state.horizon_ms).cast("long").alias("horizon_ms"),
         F.lit(state.latest_part).cast("date").alias("latest_part"),
     )
-    df.write.mode("overwrite").parquet(state_path(target))
+    df.coalesce(1).write.mode("append").parquet(state_path(target))

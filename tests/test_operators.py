@@ -13,6 +13,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from sellerpulse.functions import columns as C
+from sellerpulse import jobs
 from sellerpulse.operators import history as H
 from sellerpulse.operators.dedup import latest_batch, latest_row
 from sellerpulse.operators.scoring import change, status, threshold_pivot
@@ -127,10 +128,8 @@ def test_organic_split_floors_at_zero_and_keeps_null(spark):
 def test_change_and_status(spark):
     df = spark.createDataFrame([(125.0, 100.0), (126.0, 100.0), (74.0, 100.0), (8.0, 4.0), (5.0, 0.0)],
                                "x double, b double")
-    x, b = F.col("x"), F.col("b")
-    var = change(x, b, "one")
-    out = df.select(var.alias("v"), change(x, b, "zero").alias("z"),
-                    status(x, b, var, F.lit(10.0), F.lit(0.25)).alias("s")).collect()
+    out = df.selectExpr("*", change("x", "b", "one") + " as v", change("x", "b", "zero") + " as z").selectExpr(
+        "v", "z", status("x", "b", "v", "10D", "0.25D") + " as s").collect()
     assert [r.s for r in out] == [0, 1, -1, 0, 0]
     assert (out[4].v, out[4].z) == (1.0, 0.0)
 
@@ -146,7 +145,7 @@ def test_threshold_pivot_sums_repeated_rows(spark):
 def test_gauge_targets(spark):
     df = spark.createDataFrame([(140.0, 0.4, 1), (0.0, 0.0, 0), (60.0, -0.4, -1), (None, -0.1, 0)],
                                "K double, var_K double, status_K int")
-    got = df.select(*alerts.gauge_columns("K")).collect()
+    got = df.selectExpr(*alerts.gauge_columns("K")).collect()
     assert (got[2].Target1_K, got[2].Target2_K) == (pytest.approx(100.0), pytest.approx(1.0))
     assert (got[3].K, got[3].Target1_K, got[3].Target2_K) == (1e-7, pytest.approx(1.25e-7), pytest.approx(0.5))
     assert (got[0].Target1_K, got[0].Target2_K) == (pytest.approx(100.0), pytest.approx(1.0))
@@ -176,3 +175,43 @@ def test_four_week_baseline_and_baseline_ratio(spark):
         (F.col("report_date") == F.lit(d0)) & (F.col("comparison_type") == "Last 4 SDLW Avg")).first()
     assert base.base_AdSpend == pytest.approx(15.0)
     assert base.base_ACOS == pytest.approx(0.1)
+
+
+def test_undated_rows_stay_out_of_history(spark):
+    """Day n has value n; the undated row has 1000 and no calendar history."""
+    rows = [("s", D(2024, 1, n), float(n)) for n in range(1, 10)] + [("s", None, 1000.0)]
+    df = spark.createDataFrame(rows, "sid string, report_date date, v double")
+    cw, rw = H.calendar_window(["sid"]), H.row_window(["sid"])
+    got = {r.report_date: r for r in df.select(
+        "report_date", H.calendar_lag("v", cw, 7).alias("lag"), H.row_lag("v", rw, 7).alias("row"),
+        H.mean_or_null(*H.trailing_sum_count("v", cw, 30)).alias("trailing"),
+        H.mean_or_null(*H.open_sum_count("v", cw, 30)).alias("open"),
+        H.row_average("v", rw, 30).alias("mean")).collect()}
+    assert tuple(got[None])[1:5:2] == (None, None) and got[None].open is None
+    day = got[D(2024, 1, 9)]
+    assert (day.lag, day.row, day.trailing, day.open, day.mean) == (2.0, 2.0, 4.5, 4.5, 4.5)
+    assert got[D(2024, 1, 1)].open == 5.5
+
+
+def test_building_a_job_runs_nothing(spark, data_dir):
+    """Jobs are plans: no Spark job starts before the caller acts on one."""
+    spark.sparkContext.setJobGroup("building", "building")
+    for job in (jobs.order_fact, jobs.campaign_alerts, jobs.threshold_coverage):
+        job(spark, f"{data_dir}/sf0.001")
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # Reading a Parquet table's schema is a job of one task.
+    infos = [spark.sparkContext.statusTracker().getJobInfo(i) for i in started]
+    stages = [spark.sparkContext.statusTracker().getStageInfo(s) for i in infos for s in i.stageIds]
+    assert all("parquet" in s.name for s in stages)
+
+
+def test_order_links_do_not_depend_on_the_join(spark, data_dir):
+    """One product has a tenth of all order lines; the rows are the same if nothing is broadcast."""
+    setting, found = "spark.sql.autoBroadcastJoinThreshold", []
+    before = spark.conf.get(setting)
+    for threshold in (before, "-1"):
+        spark.conf.set(setting, threshold)
+        found.append(sorted(jobs.order_fact(spark, f"{data_dir}/sf0.001").select("row_key", F.coalesce("link", F.lit(""))).collect()))
+    spark.conf.set(setting, before)
+    assert found[0] == found[1]
