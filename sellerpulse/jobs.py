@@ -200,6 +200,11 @@ def sales_velocity_30d(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_
     return marts.sales_velocity_30d(order_fact(spark, root), as_of)
 
 
+def trailing_sales_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily units of the 30 days before each product-day, and the days its stock covers."""
+    return marts.trailing_sales_velocity(product_sales_daily(spark, root), product_stock_daily(spark, root))
+
+
 def product_daily(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Daily product KPIs per ad type."""
     orders = order_fact(spark, root)
@@ -360,6 +365,11 @@ def late_corrections(spark: SparkSession, root: str) -> DataFrame:
     return audits.late_corrections(reports(spark, root))
 
 
+def report_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Business days that a tenant's report never delivered."""
+    return audits.report_gaps(reports(spark, root))
+
+
 def traffic_text_validation(spark: SparkSession, root: str) -> DataFrame:
     """Traffic text fields that cannot be read or are out of range."""
     return audits.traffic_text_validation(reports(spark, root)["traffic_report"])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -233,6 +233,25 @@ def sales_velocity_30d(order_fact: DataFrame, as_of: date) -> DataFrame:
         .alias("AvgUnitsSold"))
 
 
+def trailing_sales_velocity(sales: DataFrame, stock: DataFrame, days: int = 30) -> DataFrame:
+    """Mean daily units over the ``days`` days before each product-day, and how long its stock would last.
+
+    ``sales`` and ``stock`` are the daily product sales and stock; product names
+    are summed. The day itself and later ones don't count, and the mean is
+    always over all ``days``. Cover is NULL without stock or sales.
+    """
+    keys = ["report_date", "client_name", "country_name", "asin"]
+    none = F.lit(None).cast("bigint")
+    both = (sales.select(*keys, "Units", none.alias("StockUnits"))
+            .unionByName(stock.select(*keys, none.alias("Units"), "StockUnits")).filter("report_date is not null"))
+    daily = both.groupBy(*keys).agg(F.sum("Units").alias("Units"), F.sum("StockUnits").alias("StockUnits"))
+    earlier = (Window.partitionBy(*keys[1:]).orderBy(F.unix_date("report_date")).rangeBetween(-days, -1))
+    return (daily.withColumn(f"units_{days}d", F.coalesce(F.sum("Units").over(earlier), F.lit(0)))
+            .withColumn("AvgUnitsSold", F.col(f"units_{days}d") / F.lit(float(days)))
+            .select(*keys, f"units_{days}d", "AvgUnitsSold", "StockUnits",
+                    F.when(F.col("AvgUnitsSold") != 0, F.col("StockUnits") / F.col("AvgUnitsSold")).alias("DaysCoverage")))
+
+
 PRODUCT_DAILY_COLUMNS = (
     "report_date", "client_name", "country_name", "asin", "product_name", "ad_type", "Link",
     "TotalSales", "Units", "Orders", "Clicks", "AdSales", "AdSpend", "AdOrders", "AdClicks",

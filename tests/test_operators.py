@@ -215,3 +215,31 @@ def test_order_links_do_not_depend_on_the_join(spark, data_dir):
         found.append(sorted(jobs.order_fact(spark, f"{data_dir}/sf0.001").select("row_key", F.coalesce("link", F.lit(""))).collect()))
     spark.conf.set(setting, before)
     assert found[0] == found[1]
+
+
+def test_trailing_velocity_and_cover(spark):
+    """Three units on one day and 60 in stock the next: 0.1 a day, 600 days."""
+    sales = spark.createDataFrame([(D(2024, 3, 1), "t", None, "A", 2), (D(2024, 3, 1), "t", None, "A", 1), (None, "t", None, "A", 99),
+                                   (D(2024, 4, 1), "t", None, "A", 50)],
+                                  "report_date date, client_name string, country_name string, asin string, Units long")
+    stock = spark.createDataFrame([(D(2024, 3, 2), "t", None, "A", 60), (D(2024, 3, 31), "t", None, "A", 0)],
+                                  "report_date date, client_name string, country_name string, asin string, StockUnits long")
+    got = {r.report_date: (r.units_30d, r.AvgUnitsSold, r.StockUnits, r.DaysCoverage)
+           for r in marts.trailing_sales_velocity(sales, stock).collect()}
+    assert got == {D(2024, 3, 1): (0, 0.0, None, None), D(2024, 3, 2): (3, 0.1, 60, 600.0),
+                   D(2024, 3, 31): (3, 0.1, 0, 0.0), D(2024, 4, 1): (0, 0.0, None, None)}
+
+
+def test_report_gaps_match_the_calendar(spark, data_dir):
+    """Delivered and missing days of each series fill its calendar."""
+    root = f"{data_dir}/sf0.001"
+    days = {}
+    for r in spark.read.parquet(f"{root}/traffic_report.parquet").where("not lower(shard) like '%audit%'").collect():
+        country = {"US": "United States", "CA": "Canada", "MX": "Mexico"}.get(r.marketplaceName, r.marketplaceName)
+        days.setdefault((r.shard.split("_")[0], country), set()).add(r.date)
+    want = {(*key, d) for key, found in days.items()
+            for d in (min(found) + dt.timedelta(days=n) for n in range((max(found) - min(found)).days)) if d not in found}
+    gaps = jobs.report_gaps(spark, root).where("source_table = 'traffic_report'").collect()
+    got = [(r.client_name, r.country_name, r.first_missing + dt.timedelta(days=n)) for r in gaps for n in range(r.missing_days)]
+    assert len(got) == len(set(got)) and set(got) == want
+    assert all(r.last_missing == r.first_missing + dt.timedelta(days=r.missing_days - 1) for r in gaps)
