@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token numbers, with the text that they decode to."""
     definition = bpe.read_definition(tokenizer_file())
-    encoded = docs.select("doc_id", "source", "lang", bpe.encode("text", definition).alias("ids"))
-    return encoded.select("*", bpe.decode("ids", definition).alias("decoded"))
+    return docs.select("doc_id", "source", "lang", bpe.encode_and_decode("text", definition).alias("tokens")).select(
+        "doc_id", "source", "lang", "tokens.*")
 
 
 STAGES = [

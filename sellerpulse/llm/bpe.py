@@ -182,6 +182,15 @@ def encode(text: Column | str, definition: str) -> Column:
     return F.arrow_udf(run, "array<int>")(text)
 
 
+def encode_and_decode(text: Column | str, definition: str) -> Column:
+    """Both at once, as a struct of ``ids`` and ``decoded``; the text is encoded only once."""
+    def run(texts: pa.Array) -> pa.Array:
+        tokens = tokenizer(definition)
+        ids = tokens.encode_batch(texts)
+        return pa.StructArray.from_arrays([ids, tokens.decode_batch(ids)], ["ids", "decoded"])
+    return F.arrow_udf(run, "ids array<int>, decoded string")(text)
+
+
 def decode(ids: Column | str, definition: str) -> Column:
     """The text of a column of token numbers, special tokens included; empty for a missing list."""
     def run(lists: pa.Array) -> pa.Array:
