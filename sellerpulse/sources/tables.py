@@ -39,8 +39,12 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str = PARTITION) -> None:
-    """Replace the partitions present in ``df`` and leave all others."""
-    (df.write.mode("overwrite")
+    """Replace the partitions present in ``df`` and leave all others.
+
+    Rows of a partition are brought together first, a large one over several
+    tasks, so that not every task writes a file to every partition.
+    """
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col)
      .parquet(path))
