@@ -7,6 +7,7 @@ code generation. Date logic assumes the session time zone is UTC, which
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -66,11 +67,21 @@ def is_audit(shard: str | Column = "shard") -> Column:
     return F.lower(col(shard)).contains("audit")
 
 
+def allowed(tenant: str | Column, deny: Sequence[str]) -> Column:
+    """False for tenants whose whole name is on ``deny`` in any case."""
+    return ~F.coalesce(F.lower(col(tenant)).isin([d.lower() for d in deny]), F.lit(False))
+
+
 def utc_day_of_ms(ms: str | Column) -> Column:
     """UTC calendar day of an epoch-millisecond instant (independent of the session zone)."""
     return F.date_from_unix_date(F.floor(col(ms) / F.lit(MS_PER_DAY)).cast("int"))
 
 
+def utc_ms(instant: dt.datetime) -> int:
+    """Epoch milliseconds of an instant; one without a zone is in UTC."""
+    return int((instant if instant.tzinfo else instant.replace(tzinfo=dt.timezone.utc)).timestamp() * 1000)
+
+
 def local_date(ts: str | Column, zone: str = PACIFIC) -> Column:
     """Calendar day of an instant in ``zone``, daylight saving applied."""
     return F.to_date(F.from_utc_timestamp(col(ts), zone))

@@ -15,27 +15,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 _RN = "__newest_rank"
 
 
-def newest_first(order: Sequence[str]) -> list[Column]:
-    """Descending order with NULL lowest (last) for each column."""
-    return [F.col(c).desc_nulls_last() for c in order]
+def _newest(df: DataFrame, rank: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rows that ``rank`` puts first within their key by ``order`` descending, NULL lowest.
+
+    The window is SQL text: wide reports are ordered by dozens of columns, and
+    building each as a column object would take longer than planning the query.
+    """
+    by = ", ".join(f"`{c}`" for c in keys)
+    newest_first = ", ".join(f"`{c}` desc nulls last" for c in order)
+    ranked = df.selectExpr("*", f"{rank}() over (partition by {by} order by {newest_first}) as {_RN}")
+    return ranked.filter(f"{_RN} = 1").drop(_RN)
 
 
 def latest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the first by ``order`` descending, NULL lowest."""
-    w = Window.partitionBy(*keys).orderBy(*newest_first(order))
-    return df.withColumn(_RN, F.row_number().over(w)).filter(F.col(_RN) == 1).drop(_RN)
+    return _newest(df, "row_number", keys, order)
 
 
 def latest_batch(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """All rows tied for the newest value of ``order`` within each key."""
-    w = Window.partitionBy(*keys).orderBy(*newest_first(order))
-    return df.withColumn(_RN, F.dense_rank().over(w)).filter(F.col(_RN) == 1).drop(_RN)
+    return _newest(df, "dense_rank", keys, order)
 
 
 def delivery_order(columns: Sequence[str], keys: Sequence[str]) -> list[str]:

@@ -7,6 +7,8 @@ division, how history is counted, and which statuses raise an alert.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from sellerpulse.operators.scoring import (
     stack_baselines,
     with_history,
 )
-from sellerpulse.plans.marts import ACCOUNT, CAMPAIGN_SERIES, TOTAL
+from sellerpulse.plans.marts import ACCOUNT, CAMPAIGN_SERIES, WHOLE, with_organic
 
 # ---------------------------------------------------------------- campaign
 
@@ -190,19 +192,14 @@ ACCOUNT_SPEC = ScoreSpec(
 )
 
 
-def account_base(ads_by_type: DataFrame, pivot: DataFrame, organic: DataFrame,
-                 sessions: DataFrame) -> DataFrame:
+def account_base(sales: DataFrame, ads: DataFrame, sessions: DataFrame) -> DataFrame:
     """One row per account-day with sales: the 31 base metrics and 28 ratios.
 
-    Days with ads but no sales row are absent, as in the organic split.
-    Ratios are 0 when undefined.
+    ``sales``, ``ads`` (in total and per ad type) and ``sessions`` have one row
+    per account-day. Days with ads but no sales row are absent, as in the
+    organic split. Ratios are 0 when undefined.
     """
-    totals = ads_by_type.filter(F.col("ad_type") == TOTAL).select(
-        *ACCOUNT, "AdSpend", "AdImpressions", "AdClicks")
-    by_type = pivot.select(*ACCOUNT, *[f"{m}{s}" for m in AD_BASE for s in AD_SUFFIXES[1:]])
-    df = (organic.join(totals, on=list(ACCOUNT), how="left")
-          .join(sessions, on=list(ACCOUNT), how="left")
-          .join(by_type, on=list(ACCOUNT), how="left"))
+    df = with_organic(sales.join(ads, on=list(ACCOUNT), how="left").join(sessions, on=list(ACCOUNT), how="left"))
     base = df.select(*ACCOUNT, *ACCOUNT_METRICS)
     return base.selectExpr("*", *[
         f"coalesce(case when {r.den} != 0 then cast({r.num} as double) / cast({r.den} as double) end, 0D) as {r.name}"
@@ -310,6 +307,66 @@ def alert_digest(campaign_alerts_df: DataFrame, product_alerts_df: DataFrame) ->
             .groupBy(*DIGEST_KEYS).agg(F.count(F.lit(1)).alias("alerts")))
 
 
+# ---------------------------------------------------------------- drivers
+
+DRIVER_KPIS = ("AdSpend", "AdSales", "AdOrders")
+ALERT = ("report_date", "client_name", "country_name", "kpi_name")
+
+
+def account_alert_drivers(tree: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The campaigns behind each account-level ad alert against last week, by how much they moved it.
+
+    ``tree`` is the account KPI tree, ``campaigns`` the daily campaign KPIs. Each
+    campaign-day counts once as a value and, seven days on, once as last week's
+    value, so both meet in one aggregation without a self-join. Windows hold the
+    campaigns of one account, day and KPI.
+    """
+    found = ", ".join(f"named_struct('kpi_name', '{k}', 'status', status_{k})" for k in DRIVER_KPIS)
+    alerts = (tree.filter(F.col("comparison_type") == LAST_WEEK)
+              .select(*ACCOUNT, F.expr(f"inline(array({found}))")).filter("status != 0"))
+    days = ", ".join(
+        f"named_struct('report_date', {day}, 'kpi_name', '{k}', 'value', {now}, 'last_week', {then})"
+        for k in DRIVER_KPIS for value in [f"cast({k} as decimal(28,0))"] for day, now, then in [
+            ("report_date", value, "cast(0 as decimal(28,0))"),
+            ("date_add(report_date, 7)", "cast(0 as decimal(28,0))", value)])
+    moved = (campaigns.select(*CAMPAIGN_SERIES, F.expr(f"inline(array({days}))"))
+             .groupBy("report_date", *CAMPAIGN_SERIES, "kpi_name")
+             .agg(F.sum("value").cast(WHOLE).alias("value"), F.sum("last_week").cast(WHOLE).alias("last_week"))
+             .withColumn("change", (F.col("value") - F.col("last_week")).cast(WHOLE)).filter("change != 0"))
+    alert = Window.partitionBy(*ALERT)
+    total = F.sum("change").over(alert)
+    return moved.join(alerts, list(ALERT)).select(
+        *ALERT, "status", "campaign_id", "campaign_name", "ad_type", "value", "last_week", "change",
+        F.rank().over(alert.orderBy((F.col("change") * F.col("status")).desc())).cast("bigint").alias("driver_rank"),
+        F.when(total != 0, F.col("change").cast("double") / total.cast("double")).alias("share"))
+
+
+# ---------------------------------------------------------------- restatements
+
+def alert_restatements(then: DataFrame, now: DataFrame, known_at: dt.datetime) -> DataFrame:
+    """Campaign alerts that were added, withdrawn or changed since ``known_at``.
+
+    ``then`` holds the alerts as they stood at that instant (UTC), ``now`` the
+    current ones. Alerts of earlier days count, and only changes of status.
+    """
+    keys = [*CAMPAIGN_KEYS, "comparison_type"]
+    kpis = CAMPAIGN_SPEC.triggers
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.filter(F.col("report_date") < F.lit(known_at.date())).select(
+            *keys, *[(F.col(f"status_{k}") if s == name else F.lit(None).cast("int")).alias(f"{s}_{k}")
+                     for k in kpis for s in ("then", "now")],
+            *[F.lit(s == name).alias(f"__{s}") for s in ("then", "now")])
+
+    both = side(then, "then").unionByName(side(now, "now")).groupBy(*keys).agg(
+        F.max("__then").alias("__then"), F.max("__now").alias("__now"),
+        *[F.coalesce(F.max(f"{s}_{k}"), F.lit(0)).cast("int").alias(f"{s}_{k}") for k in kpis for s in ("then", "now")])
+    changed = " or ".join(f"then_{k} != now_{k}" for k in kpis)
+    outcome = F.expr(f"case when not __then then 'added' when not __now then 'withdrawn' when {changed} then 'changed' end")
+    return (both.withColumn("outcome", outcome).filter("outcome is not null")
+            .select(*keys, "outcome", *[f"{s}_{k}" for k in kpis for s in ("then", "now")]))
+
+
 # ---------------------------------------------------------------- streaks
 
 STREAK_KEYS = CAMPAIGN_SERIES + ("kpi", "direction")

@@ -86,11 +86,8 @@ def run_daily(spark: SparkSession, root: str, warehouse: str, run_date: dt.date,
     traffic = facts.traffic_fact(current("stage_traffic"))
     pivot = threshold_pivot(reports.thresholds)
 
-    by_type = marts.account_ads_by_type(campaign_fact, versioned=False)
-    sales_daily = marts.account_sales_daily(order_fact, versioned=False)
-    base = alerts.account_base(by_type, marts.ad_type_pivot(by_type),
-                               marts.organic_split(sales_daily, by_type),
-                               marts.account_sessions_daily(traffic))
+    base = alerts.account_base(marts.account_sales_daily(order_fact, versioned=False),
+                               marts.account_ads_wide(campaign_fact), marts.account_sessions_daily(traffic))
     product = marts.product_daily(
         marts.product_sales_daily(order_fact, versioned=False),
         marts.product_ads_daily(product_fact),

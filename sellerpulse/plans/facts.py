@@ -183,7 +183,7 @@ def product_ad_fact(sp_ads: DataFrame, sb: DataFrame, sbv: DataFrame, sd_ads: Da
     """
     rows = product_ad_rows(sp_ads, sb, sbv, sd_ads, sales_14d_tenants)
     if deny:
-        rows = rows.filter(~F.lower("client_name").isin([d.lower() for d in deny]))
+        rows = rows.filter(C.allowed("client_name", deny))
     return aggregate_product_ads(rows)
 
 

@@ -80,6 +80,22 @@ def ad_type_pivot(ads_by_type: DataFrame) -> DataFrame:
     return rows.groupBy(*ACCOUNT).agg(*aggs)
 
 
+def account_ads_wide(campaign_fact: DataFrame) -> DataFrame:
+    """One row per account-day: each ad metric in total and per ad type.
+
+    The same figures as ``account_ads_by_type`` and ``ad_type_pivot`` hold, from
+    one aggregation. A metric is NULL for an ad type without campaigns that day.
+    ``campaign_fact`` has one version per campaign-day.
+    """
+    aggs = []
+    for metric, src in ACCOUNT_AD_METRICS:
+        kind = "decimal(28,4)" if src in ("spend", "sales") else "bigint"
+        aggs.append(f"cast(sum(coalesce({src}, 0)) as {kind}) as {metric}")
+        aggs += [f"cast(sum(if(ad_type = '{label}', coalesce({src}, 0), null)) as {kind}) as {metric}_{suffix}"
+                 for label, suffix in AD_TYPE_SUFFIX.items()]
+    return campaign_fact.groupBy(*ACCOUNT).agg(*[F.expr(a) for a in aggs])
+
+
 def account_sales_daily(order_fact: DataFrame, versioned: bool = True) -> DataFrame:
     """Daily marketplace sales (rounded), units and order lines per account.
 
@@ -104,6 +120,15 @@ def _organic(total: str, ad: str) -> F.Column:
     return F.when(F.col(ad) > F.col(total), F.lit(0)).otherwise(F.col(total) - F.col(ad))
 
 
+def with_organic(df: DataFrame) -> DataFrame:
+    """Account-days with their organic sales, units and orders: total minus ad, floored at 0."""
+    return df.withColumns({
+        "OrganicSales": _organic("TotalSales", "AdSales").cast(MONEY_SUM),
+        "OrganicUnits": _organic("Units", "AdUnits").cast("bigint"),
+        "OrganicOrders": _organic("Orders", "AdOrders").cast("bigint"),
+    })
+
+
 def organic_split(sales_daily: DataFrame, ads_by_type: DataFrame, missing_ads_as_zero: bool = False) -> DataFrame:
     """Account-day sales, units and orders split into ad-attributed and organic parts.
 
@@ -116,18 +141,9 @@ def organic_split(sales_daily: DataFrame, ads_by_type: DataFrame, missing_ads_as
     df = sales_daily.join(totals, on=list(ACCOUNT), how="left")
     if missing_ads_as_zero:
         df = df.fillna(0, subset=["AdSales", "AdUnits", "AdOrders"])
-    return df.select(
-        *ACCOUNT,
-        "TotalSales",
-        F.col("AdSales").cast(MONEY_SUM).alias("AdSales"),
-        _organic("TotalSales", "AdSales").cast(MONEY_SUM).alias("OrganicSales"),
-        "Units",
-        F.col("AdUnits").cast("bigint").alias("AdUnits"),
-        _organic("Units", "AdUnits").cast("bigint").alias("OrganicUnits"),
-        "Orders",
-        F.col("AdOrders").cast("bigint").alias("AdOrders"),
-        _organic("Orders", "AdOrders").cast("bigint").alias("OrganicOrders"),
-    )
+    return with_organic(df).select(
+        *ACCOUNT, "TotalSales", "AdSales", "OrganicSales", "Units", "AdUnits", "OrganicUnits",
+        "Orders", "AdOrders", "OrganicOrders")
 
 
 def account_ratios(organic: DataFrame, ads_by_type: DataFrame) -> DataFrame:

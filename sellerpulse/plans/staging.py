@@ -111,7 +111,7 @@ def prepare(raw: DataFrame, spec: StageSpec, deny: Sequence[str] = ()) -> DataFr
         df = df.filter(~C.is_audit("shard"))
     df = df.withColumn("client_name", C.tenant_of("shard"))
     if deny:
-        df = df.filter(~F.lower("client_name").isin([d.lower() for d in deny]))
+        df = df.filter(C.allowed("client_name", deny))
     types = {f.name: f.dataType for f in raw.schema.fields}
     if "reportDate" in types and isinstance(types["reportDate"], T.StringType):
         df = df.withColumn("reportDate", C.parse_report_date("reportDate"))

@@ -8,8 +8,17 @@ each job's filters and column selection into the scan.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sellerpulse.functions import columns as C
 
 # The eleven loader-delivered report tables.
 REPORT_TABLES = (
@@ -39,18 +48,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Reports:
-    """Lazy access to the report tables of one data folder."""
+    """Lazy access to the report tables of one data folder.
+
+    Tenants on ``deny`` (whole names, any case) are in none of the reports, and
+    with ``loaded_before`` only rows loaded before that instant are.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, deny: Sequence[str] = (),
+                 loaded_before: dt.datetime | None = None):
         self.spark = spark
         self.root = root
+        self.deny = tuple(deny)
+        self.loaded_before = loaded_before
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        if self.deny:
+            df = df.filter(C.allowed(C.tenant_of("shard"), self.deny))
+        if self.loaded_before:
+            df = df.filter(F.col("load_ms") < C.utc_ms(self.loaded_before))
+        return df
 
     @property
     def thresholds(self) -> DataFrame:
-        return self[THRESHOLD_TABLE]
+        return read_table(self.spark, self.root, THRESHOLD_TABLE)
 
 
 # ---------------------------------------------------------------- per-shard layout
@@ -60,19 +81,57 @@ def like_to_glob(pattern: str) -> str:
     return pattern.replace("%", "*").replace("_", "?")
 
 
-def scan_shards(spark: SparkSession, folder: str, like: str, exclude_audit: bool = False) -> DataFrame:
-    """Scan every shard table ``<folder>/<tenant>_<report>`` whose name matches ``like``.
+def shard_tables(spark: SparkSession, folder: str, like: str) -> list[str]:
+    """Paths of the shard tables below ``folder`` whose name matches ``like``."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{like_to_glob(like)}")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(found.getPath().toString() for found in files.globStatus(pattern))
 
-    Shards are read in one multi-path scan; ``shard`` is the table folder's
-    name, taken from each row's file path. A LIKE '_' matches any one
-    character, as in SQL.
+
+def aligned(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` with the columns of ``schema``, matched by name in any case.
+
+    A missing column is NULL, and so is a value that the column's type can't hold.
+    """
+    have = {c.lower(): c for c in df.columns}
+    return df.select(*[
+        (F.col(f"`{have[f.name.lower()]}`").try_cast(f.dataType) if f.name.lower() in have
+         else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema])
+
+
+def scan_shards(spark: SparkSession, folder: str, like: str, schema: T.StructType | None = None,
+                exclude_audit: bool = False) -> DataFrame:
+    """Scan every shard table ``<folder>/<tenant>_<report>`` whose name matches ``like`` as one table.
+
+    Tables may differ in columns, types and order; each is aligned to ``schema``
+    by column name. Without one, the columns of all tables are taken, each with
+    the type that it has in the first table by name. Tables of equal schema share
+    a scan, so the plan grows with the number of schemas, not of tenants.
+    ``shard`` is a table's own column where it has one, else its folder's name.
+    A LIKE '_' matches any one character, as in SQL.
     """
-    df = spark.read.option("basePath", folder).parquet(f"{folder.rstrip('/')}/{like_to_glob(like)}")
-    shard = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
-    df = df.withColumn("shard", shard)
-    if exclude_audit:
-        df = df.filter(~F.lower("shard").contains("audit"))
-    return df.select("shard", *[c for c in df.columns if c != "shard"])
+    tables = shard_tables(spark, folder, like)
+    if not tables:
+        raise FileNotFoundError(f"no table below {folder} matches {like}")
+    with ThreadPoolExecutor(8) as pool:
+        schemas = list(pool.map(lambda table: spark.read.parquet(table).schema, tables))
+    alike: dict[str, list[str]] = {}
+    columns: dict[str, T.StructField] = {}
+    for table, found in zip(tables, schemas, strict=True):
+        alike.setdefault(found.json(), []).append(table)
+        for field in found:
+            columns.setdefault(field.name.lower(), field)
+    if schema is None:
+        columns.pop("shard", None)
+        schema = T.StructType([T.StructField("shard", T.StringType()), *columns.values()])
+    parts = []
+    for found, paths in alike.items():
+        df = spark.read.schema(T.StructType.fromJson(json.loads(found))).parquet(*paths)
+        if "shard" not in [c.lower() for c in df.columns]:
+            df = df.withColumn("shard", F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1))
+        parts.append(aligned(df, schema))
+    df = reduce(DataFrame.unionByName, parts)
+    return df.filter(~C.is_audit("shard")) if exclude_audit else df
 
 
 def publish_view(df: DataFrame, name: str) -> None:
