@@ -1,9 +1,10 @@
 """Licences of files: found in their text, or inherited from the nearest directory above.
 
-Every line of a file is compared with passages that identify licences, by the
-cosine of sparse TF-IDF vectors. Term weights come from all files. A line can
-only reach the threshold if it shares one of a passage's heavier terms, so most files are
-settled by looking their words up.
+Passages that identify licences are compared with every run of as many words in
+a file, by the cosine of TF-IDF vectors, so a statement is found within a longer
+line or across several. Word weights come from all files. A run can only reach the
+threshold if it shares one of a passage's heavier words, so most files are settled by
+looking their words up.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,63 +40,102 @@ PASSAGES = {
 LICENSE_FILE = r"(?i)^(un)?licen[cs]e([.-].*)?$|^copying([.-].*)?$"
 
 
+#: Words in fewer than one of so many files weigh alike. Weights then settle as files are added, and the words to
+#: look up stay few.
+RAREST = 1000
+#: Words that a task counts before it passes them on.
+COUNTED = 1 << 18
+#: Pairs of words compared at a time.
+PAIRS = 1 << 22
+
+
 class Matcher:
-    """Compares lines with passages, given how many of ``files`` have each of the passages' terms."""
+    """Compares texts with passages, given how many of ``files`` have each word; words not given are rare."""
 
     def __init__(self, passages: Mapping[str, Sequence[str]], having: Mapping[bytes, int], files: int, threshold: float):
         self.threshold = threshold
-        terms = {t for texts in passages.values() for text in texts for t in split_words(text.encode())}
-        self.weight = {t: math.log((2 + files) / (1 + having.get(t, 0))) for t in terms}
-        self.other = math.log(2 + files)  # a term of no passage weighs like a rare one
-        self.vectors, self.needed = [], set()
-        for name, texts in passages.items():
-            for text in texts:
-                vector = self._unit(split_words(text.encode()))
-                self.vectors.append((name, vector))
-                light = 0.0
-                for term, x in sorted(vector.items(), key=lambda item: item[1]):
-                    light += x * x
-                    if light >= threshold ** 2:
-                        self.needed.add(term)
-
-    def _unit(self, words: list[bytes]) -> dict[bytes, float]:
-        vector = {t: n * self.weight.get(t, self.other) for t, n in Counter(words).items()}
-        norm = math.sqrt(sum(x * x for x in vector.values())) or 1.0
-        return {t: x / norm for t, x in vector.items()}
+        self.weight = {t: math.log((2 + files) / (1 + n)) for t, n in having.items()}
+        self.other = math.log((2 + files) / (1 + max(1, files / RAREST)))
+        self.passages = []
+        for name, text in ((name, text) for name, texts in passages.items() for text in texts):
+            words = split_words(text.encode())
+            vector = {t: n * self.weight.get(t, self.other) for t, n in Counter(words).items()}
+            norm = math.sqrt(sum(x * x for x in vector.values()))
+            vector = {t: x / norm for t, x in vector.items()}
+            needed, light = set(), 0.0
+            for term, x in sorted(vector.items(), key=lambda item: item[1]):
+                light += x * x
+                if light >= threshold ** 2:
+                    needed.add(term)
+            self.passages.append((name, len(words), vector, needed))
+        self.needed = frozenset().union(*(needed for *_, needed in self.passages))
 
     def best(self, text: bytes) -> tuple[str | None, float | None]:
-        """The licence whose passage a line of the text is most like, if any reaches the threshold."""
-        if self.needed.isdisjoint(split_words(text)):
+        """The licence whose passage some run of words is most like, if any reaches the threshold.
+
+        Of equal scores the longest passage counts, then the first place in the text.
+        """
+        words = split_words(text)
+        if self.needed.isdisjoint(words):
             return None, None
+        codes: dict[bytes, int] = {}
+        at = np.array([codes.setdefault(w, len(codes)) for w in words])
+        weight = np.array([self.weight.get(w, self.other) for w in codes])
         found = []
-        for line in text.splitlines():
-            words = split_words(line)
-            if not self.needed.isdisjoint(words):
-                unit = self._unit(words)
-                found += [(sum(x * unit.get(t, 0.0) for t, x in vector.items()), name) for name, vector in self.vectors]
-        score, name = max(found, key=lambda x: (x[0], x[1]), default=(0.0, None))
+        for name, length, vector, needed in self.passages:
+            if not codes.keys().isdisjoint(needed):
+                shared = np.array([vector.get(w, 0.0) for w in codes]) * weight
+                score, start = self._closest(at, weight, shared, min(length, len(at)))
+                found.append((round(score, 9), length, -start, name))
+        score, _, _, name = max(found, default=(0.0, 0, 0, None))
         return (name, min(score, 1.0)) if score >= self.threshold else (None, None)
 
+    def _closest(self, at: np.ndarray, weight: np.ndarray, shared: np.ndarray, length: int) -> tuple[float, int]:
+        """The highest cosine of a run of ``length`` words, and where the run starts; 0 if none reaches the threshold."""
+        def sums(x: np.ndarray) -> np.ndarray:
+            total = np.concatenate([[0.0], np.cumsum(x[at])])
+            return total[length:] - total[:-length]
+
+        # Repeated words only make a vector longer than this, so no run is missed.
+        starts = np.flatnonzero(sums(shared) >= (self.threshold - 1e-6) * np.sqrt(np.maximum(sums(weight ** 2), 0.0)))
+        runs, best = np.lib.stride_tricks.sliding_window_view(at, length), (0.0, 0)
+        step = max(1, PAIRS // length ** 2)
+        for some in (starts[i:i + step] for i in range(0, len(starts), step)):
+            run = runs[some]
+            same = run[:, :, None] == run[:, None, :]
+            scores = shared[run].sum(1) / np.sqrt((same * weight[run][:, None, :] ** 2).sum((1, 2)))
+            first = int(np.argmax(np.round(scores, 9)))
+            best = max(best, (round(float(scores[first]), 9), -int(some[first])))
+        return best[0], -best[1]
+
+
+def word_counts(rows: DataFrame, files: int) -> dict[bytes, int]:
+    """How many of the files (``path``, binary ``text``) have each word, without the rarest words."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        having = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(having.keys(), pa.binary()), pa.array(having.values(), pa.int64())],
+                                              ["term", "n"])
+
+        for batch in batches:
+            for text in batch.column(1):
+                having.update(set(split_words(text.as_py() or b"")))
+                if len(having) > COUNTED:
+                    yield counted()
+                    having.clear()
+        yield counted()
+
+    found = rows.mapInArrow(count, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    return {bytes(r.term): r.n for r in found.where(F.col("n") > max(1, files / RAREST)).collect()}
+
 
 def stated_licenses(files: DataFrame, threshold: float = 0.8,
                     passages: Mapping[str, Sequence[str]] = PASSAGES) -> DataFrame:
     """``path``, ``license`` and ``score`` for every file; null where its text names no licence."""
     rows = files.select("path", F.col("text").cast("binary").alias("text"))
-    terms = frozenset(t for texts in passages.values() for text in texts for t in split_words(text.encode()))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        having, n = Counter(), 0
-        for batch in batches:
-            n += len(batch)
-            for text in batch.column(1):
-                having.update(terms.intersection(split_words(text.as_py() or b"")))
-        yield pa.RecordBatch.from_pydict({"term": [None, *having], "n": pa.array([n, *having.values()], pa.int64())},
-                                         pa.schema([("term", pa.binary()), ("n", pa.int64())]))
-
-    # One row for each of the passages' terms.
-    having = {r.term and bytes(r.term): r.n for r in
-              rows.mapInArrow(count, "term binary, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    matcher = Matcher(passages, having, having.get(None, 0), threshold)
+    count = rows.count()
+    matcher = Matcher(passages, word_counts(rows, count), count, threshold)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

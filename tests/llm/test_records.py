@@ -66,6 +66,17 @@ def test_licenses_are_stated_or_inherited(spark):
                    | {"d/e.py": (None, None), "g/x": (None, None), None: ("MIT", None)})
 
 
+def test_licenses_are_found_within_lines_and_across_them(spark):
+    files = {
+        "a": "This project is released under the MIT License, like most of ours.", "d": "We have a license to sell the software.",
+        "b": "# This software is licensed under the Apache\n#   License, Version 2.0.", "e": "MIT",
+        "c": "x = 1; // Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+             "associated documentation files, to deal in the software without restriction"}
+    rows = [*files.items(), *((f"f{n}", f"this project is one of the many {n}") for n in range(2000))]
+    found = licenses.stated_licenses(spark.createDataFrame(rows, "path string, text string")).where("license is not null")
+    assert {r.path: r.license for r in found.collect()} == {"a": "MIT", "b": "Apache-2.0", "c": "MIT"}
+
+
 TOOLS = {"add": {"properties": {"x": {"type": "integer"}, "y": {"type": "number"}}, "required": ["x"], "additionalProperties": False}}
 
 
