@@ -4,39 +4,29 @@ Passages that identify licences are compared with every run of as many words in
 a file, by the cosine of TF-IDF vectors, so a statement is found within a longer
 line or across several. Word weights come from all files. A run can only reach the
 threshold if it shares one of a passage's heavier words, so most files are settled by
-looking their words up.
+looking their words up. It must also have the same words that tell licences and their
+versions apart. An SPDX identifier is taken as it is.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sellerpulse.llm.license_passages import PASSAGES, TELLING
 from sellerpulse.llm.words import split_words
 from sellerpulse.session import written
 
-#: Passages by which a header or licence file names its licence.
-PASSAGES = {
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0",
-        "you may not use this file except in compliance with the License"),
-    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    "MIT": (
-        "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-}
+#: An expression of licence names, as in ``SPDX-License-Identifier: Apache-2.0 OR MIT``.
+IDENTIFIER = re.compile(rb"(?i)SPDX-License-Identifier:[ \t]*([(]*[a-z0-9][\w.:+-]*[)]*"
+                        rb"(?:[ \t]+(?:AND|OR|WITH)[ \t]+[(]*[a-z0-9][\w.:+-]*[)]*)*)")
 LICENSE_FILE = r"(?i)^(un)?licen[cs]e([.-].*)?$|^copying([.-].*)?$"
 
 
@@ -49,6 +39,39 @@ COUNTED = 1 << 18
 PAIRS = 1 << 22
 
 
+def telling(words: Iterable[bytes]) -> frozenset[bytes]:
+    """The words that tell licences, versions and variants apart."""
+    return frozenset(w for w in words if w in TELLING or not w.isalpha() and any(48 <= b < 58 for b in w))
+
+
+def _sums(x: np.ndarray, length: int) -> np.ndarray:
+    """The sum of each run of ``length`` numbers."""
+    total = np.concatenate([[0.0], np.cumsum(x)])
+    return total[length:] - total[:-length]
+
+
+def _closest(runs: np.ndarray, starts: np.ndarray, weight: np.ndarray, shared: np.ndarray, own: Sequence[int],
+             marked: np.ndarray) -> tuple[float, int]:
+    """The highest cosine of the runs at ``starts`` that have all of ``own`` and no other marked word, and where that
+    run starts; 0 if there is none."""
+    best = (0.0, 0)
+    others = marked.copy()
+    others[own] = False
+    step = max(1, PAIRS // runs.shape[1] ** 2)
+    for some in (starts[i:i + step] for i in range(0, len(starts), step)):
+        run = runs[some]
+        fits = ~others[run].any(1)
+        for word in own:
+            fits &= (run == word).any(1)
+        run, some = run[fits], some[fits]
+        if len(run):
+            same = run[:, :, None] == run[:, None, :]
+            scores = np.round(shared[run].sum(1) / np.sqrt((same * weight[run][:, None, :] ** 2).sum((1, 2))), 9)
+            first = int(np.argmax(scores))
+            best = max(best, (float(scores[first]), -int(some[first])))
+    return best[0], -best[1]
+
+
 class Matcher:
     """Compares texts with passages, given how many of ``files`` have each word; words not given are rare."""
 
@@ -56,7 +79,8 @@ class Matcher:
         self.threshold = threshold
         self.weight = {t: math.log((2 + files) / (1 + n)) for t, n in having.items()}
         self.other = math.log((2 + files) / (1 + max(1, files / RAREST)))
-        self.passages = []
+        self.passages = defaultdict(set)  # by the words of which a run must have one
+        self.terms = {}
         for name, text in ((name, text) for name, texts in passages.items() for text in texts):
             words = split_words(text.encode())
             vector = {t: n * self.weight.get(t, self.other) for t, n in Counter(words).items()}
@@ -67,46 +91,54 @@ class Matcher:
                 light += x * x
                 if light >= threshold ** 2:
                     needed.add(term)
-            self.passages.append((name, len(words), vector, needed))
-        self.needed = frozenset().union(*(needed for *_, needed in self.passages))
+            own = telling(vector)
+            if own:  # the rarest of them settles most files
+                needed = {max(own, key=lambda t: (vector[t], t))}
+            self.terms[name, text] = (name, len(words), vector, own)
+            for term in needed:
+                self.passages[term].add((name, text))
 
     def best(self, text: bytes) -> tuple[str | None, float | None]:
-        """The licence whose passage some run of words is most like, if any reaches the threshold.
+        """The licence that the text's first SPDX identifier names, else the one whose passage some run of words is
+        most like, if any reaches the threshold.
 
-        Of equal scores the longest passage counts, then the first place in the text.
+        Of equal scores the first place in the text counts, then the longest passage. A licence without version
+        gives way to one with it that is also found, as BSD does to BSD-3-Clause.
         """
+        identifier = IDENTIFIER.search(text)
+        if identifier:
+            return identifier[1].decode(errors="replace"), 1.0
         words = split_words(text)
-        if self.needed.isdisjoint(words):
+        if self.passages.keys().isdisjoint(words):
             return None, None
         codes: dict[bytes, int] = {}
         at = np.array([codes.setdefault(w, len(codes)) for w in words])
         weight = np.array([self.weight.get(w, self.other) for w in codes])
-        found = []
-        for name, length, vector, needed in self.passages:
-            if not codes.keys().isdisjoint(needed):
-                shared = np.array([vector.get(w, 0.0) for w in codes]) * weight
-                score, start = self._closest(at, weight, shared, min(length, len(at)))
-                found.append((round(score, 9), length, -start, name))
-        score, _, _, name = max(found, default=(0.0, 0, 0, None))
-        return (name, min(score, 1.0)) if score >= self.threshold else (None, None)
-
-    def _closest(self, at: np.ndarray, weight: np.ndarray, shared: np.ndarray, length: int) -> tuple[float, int]:
-        """The highest cosine of a run of ``length`` words, and where the run starts; 0 if none reaches the threshold."""
-        def sums(x: np.ndarray) -> np.ndarray:
-            total = np.concatenate([[0.0], np.cumsum(x[at])])
-            return total[length:] - total[:-length]
-
-        # Repeated words only make a vector longer than this, so no run is missed.
-        starts = np.flatnonzero(sums(shared) >= (self.threshold - 1e-6) * np.sqrt(np.maximum(sums(weight ** 2), 0.0)))
-        runs, best = np.lib.stride_tricks.sliding_window_view(at, length), (0.0, 0)
-        step = max(1, PAIRS // length ** 2)
-        for some in (starts[i:i + step] for i in range(0, len(starts), step)):
-            run = runs[some]
-            same = run[:, :, None] == run[:, None, :]
-            scores = shared[run].sum(1) / np.sqrt((same * weight[run][:, None, :] ** 2).sum((1, 2)))
-            first = int(np.argmax(np.round(scores, 9)))
-            best = max(best, (round(float(scores[first]), 9), -int(some[first])))
-        return best[0], -best[1]
+        marks = telling(codes)
+        marked = np.array([w in marks for w in codes])
+        found, least = [], {}
+        for passage in set().union(*(self.passages[w] for w in self.passages.keys() & codes.keys())):
+            name, length, vector, own = self.terms[passage]
+            if own <= marks:
+                shared = np.zeros(len(codes))
+                for word in vector.keys() & codes.keys():
+                    shared[codes[word]] = vector[word] * weight[codes[word]]
+                size = min(length, len(at))
+                if size not in least:
+                    # Repeated words only make a vector longer than this, so no run is missed.
+                    least[size] = (self.threshold - 1e-6) * np.sqrt(np.maximum(_sums(weight[at] ** 2, size), 0.0))
+                starts = np.flatnonzero(_sums(shared[at], size) >= least[size])
+                if not len(starts):
+                    continue
+                runs = np.lib.stride_tricks.sliding_window_view(at, size)
+                score, start = _closest(runs, starts, weight, shared, [codes[w] for w in own], marked)
+                if score >= self.threshold:
+                    found.append((score, -start, length, name))
+        if not found:
+            return None, None
+        name = max(found)[-1]
+        score, *_, name = max((x for x in found if x[-1].startswith(f"{name}-")), key=lambda x: (x[0], x[2], x), default=max(found))
+        return name, min(score, 1.0)
 
 
 def word_counts(rows: DataFrame, files: int) -> dict[bytes, int]:

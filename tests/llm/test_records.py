@@ -77,6 +77,20 @@ def test_licenses_are_found_within_lines_and_across_them(spark):
     assert {r.path: r.license for r in found.collect()} == {"a": "MIT", "b": "Apache-2.0", "c": "MIT"}
 
 
+def test_versions_and_variants_of_licenses():
+    gnu = "under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License"
+    matcher = licenses.Matcher(licenses.PASSAGES, {b"the": 9000, b"license": 300, b"under": 3000}, 10_000, 0.8)
+    for text, name in {
+            "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0",
+            "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+            "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+            gnu.format("General Public License", 2): "GPL-2.0", gnu.format("Lesser General Public License", 2.1): "LGPL-2.1",
+            "subject to the terms of the Mozilla Public License, v. 2.0": "MPL-2.0", "under the terms of the FOO License": None,
+            "you may not use this file except in compliance with the License": None,
+            "// SPDX-License-Identifier: Apache-2.0 OR MIT": "Apache-2.0 OR MIT"}.items():
+        assert matcher.best(text.encode())[0] == name, text
+
+
 TOOLS = {"add": {"properties": {"x": {"type": "integer"}, "y": {"type": "number"}}, "required": ["x"], "additionalProperties": False}}
 
 
