@@ -1,4 +1,4 @@
-"""Licences of files: found in their text, or inherited from the nearest directory above.
+"""Licences of files: found in their text, or inherited from the nearest licence file above.
 
 Passages that identify licences are compared with every run of as many words in
 a file, by the cosine of TF-IDF vectors, so a statement is found within a longer
@@ -27,7 +27,9 @@ from sellerpulse.session import written
 #: An expression of licence names, as in ``SPDX-License-Identifier: Apache-2.0 OR MIT``.
 IDENTIFIER = re.compile(rb"(?i)SPDX-License-Identifier:[ \t]*([(]*[a-z0-9][\w.:+-]*[)]*"
                         rb"(?:[ \t]+(?:AND|OR|WITH)[ \t]+[(]*[a-z0-9][\w.:+-]*[)]*)*)")
-LICENSE_FILE = r"(?i)^(un)?licen[cs]e([.-].*)?$|^copying([.-].*)?$"
+#: Names of licence files; license.py and the like are code.
+LICENSE_FILE = (r"(?i)^(?!.*\.(c|cc|cpp|cs|css|go|h|hpp|java|js|json|jsx|kt|php|pyi?|rb|rs|scala|sh|sql|swift|tsx?|xml|ya?ml)$)"
+                r"((un)?licen[cs]e|copying)([.-].*)?$")
 
 
 #: Words in fewer than one of so many files weigh alike. Weights then settle as files are added, and the words to
@@ -185,26 +187,28 @@ def scan_licenses(files: DataFrame, threshold: float = 0.8,
 
     ``files`` has ``path`` (parts separated by ``/``) and ``text``. Returns one row per
     file: ``path``, ``license``, ``score``, and ``stated_in``: the file itself if
-    its text names a licence, else the licence file of the nearest directory at or
-    above its own that has one. All three are null where there is neither, and
-    for a missing path unless the text names one. Of several licence files in
-    a directory the best match counts, then the first path.
+    its text names a licence or it is a licence file, else the licence file of the
+    nearest directory at or above its own that has one. ``license`` and ``score`` are
+    null if that file's text isn't recognised: a licence from further above doesn't hold
+    there. All three are null where there is neither, and for a missing path unless
+    the text names one. Of several licence files in a directory the best match
+    counts, then the first path.
     """
     found = written(stated_licenses(files, threshold, passages)
                     .withColumn("folder", F.regexp_replace("path", r"/?[^/]*$", "")), "stated-licenses")
-    given = (found.where(F.col("license").isNotNull() & F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENSE_FILE))
-             .groupBy(F.col("folder").alias("above"))
-             .agg(F.min(F.struct((-F.col("score")).alias("order"), "path", "license")).alias("given")))
+    is_license = F.coalesce(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENSE_FILE), F.lit(False))
+    given = (found.where(is_license).groupBy(F.col("folder").alias("above"))
+             .agg(F.min(F.struct(F.coalesce(-F.col("score"), F.lit(0.0)).alias("order"), "path", "license", "score")).alias("given")))
 
     # Directories are joined instead of files: a large one counts once.
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.struct(
         n.alias("depth"), F.array_join(F.slice(parts, F.lit(1), n), "/").alias("above")))
-    folders = found.where(F.col("license").isNull() & F.col("folder").isNotNull()).select("folder").distinct()
+    own = F.col("license").isNotNull() | is_license
+    folders = found.where(~own & F.col("folder").isNotNull()).select("folder").distinct()
     nearest = (folders.select("folder", F.inline(above)).join(given, "above")
                .groupBy("folder").agg(F.max_by("given", "depth").alias("given")))
-    own = F.col("license").isNotNull()
     return found.join(nearest, "folder", "left").select(
-        "path", F.coalesce("license", "given.license").alias("license"),
-        F.when(own, F.col("score")).otherwise(-F.col("given.order")).alias("score"),
+        "path", F.when(own, F.col("license")).otherwise(F.col("given.license")).alias("license"),
+        F.when(own, F.col("score")).otherwise(F.col("given.score")).alias("score"),
         F.when(own, F.col("path")).otherwise(F.col("given.path")).alias("stated_in"))

@@ -56,12 +56,14 @@ def test_licenses_are_stated_or_inherited(spark):
     files = {
         "a/LICENSE": mit, "a/x.py": "the of license and", "a/b/c/y.py": None, "a/b/z.py": f"code\n{apache}\ncode",
         "a/b/COPYING.txt": "no licence named here", "d/e.py": "", "LICENSE-notes/f.py": mit, "g/x": "words " * 100_000,
-        "a/d/LICENSE.md": apache, "a/d/LICENSE.txt": apache, "a/d/e/f/g.py": "x"}
+        "a/d/LICENSE.md": apache, "a/d/LICENSE.txt": apache, "a/d/e/f/g.py": "x",
+        "a/h/license.py": "x = 1", "a/h/i.py": "x"}
     found = licenses.scan_licenses(spark.createDataFrame([*files.items(), (None, mit)], "path string, text string"))
     got = {r.path: (r.license, r.stated_in) for r in found.collect()}
-    inherited = {"a/x.py": "a/LICENSE", "a/b/c/y.py": "a/LICENSE", "a/b/COPYING.txt": "a/LICENSE", "a/d/e/f/g.py": "a/d/LICENSE.md"}
+    inherited = {"a/x.py": "a/LICENSE", "a/b/c/y.py": "a/b/COPYING.txt", "a/d/e/f/g.py": "a/d/LICENSE.md",
+                 "a/h/license.py": "a/LICENSE", "a/h/i.py": "a/LICENSE"}
     own = {"a/LICENSE": "MIT", "a/b/z.py": "Apache-2.0", "LICENSE-notes/f.py": "MIT", "a/d/LICENSE.md": "Apache-2.0",
-           "a/d/LICENSE.txt": "Apache-2.0"}
+           "a/d/LICENSE.txt": "Apache-2.0", "a/b/COPYING.txt": None}  # not recognised, so unknown below it too
     assert got == ({p: (own[source], source) for p, source in inherited.items()} | {p: (x, p) for p, x in own.items()}
                    | {"d/e.py": (None, None), "g/x": (None, None), None: ("MIT", None)})
 
