@@ -7,7 +7,10 @@ its call orders a conversation topologically, whatever order a log has them in.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from functools import reduce
+from operator import add, ge, gt, le, lt, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,31 +22,92 @@ TYPES = {
 }
 
 
-def _problems(name: str, schema: Mapping, arguments: Column, keys: Column) -> Column:
-    """What is wrong with arguments for one tool, as an array of short texts."""
-    properties, found = schema.get("properties", {}), []
+#: Keywords of a schema that don't limit values.
+NOTES = {"$comment", "$id", "$schema", "default", "deprecated", "description", "examples", "format", "readOnly", "title",
+         "writeOnly"}
+CHECKED = {"additionalProperties", "allOf", "anyOf", "const", "enum", "exclusiveMaximum", "exclusiveMinimum", "items", "maxItems",
+           "maxLength", "maximum", "minItems", "minLength", "minimum", "oneOf", "pattern", "properties", "required", "type"}
+
+
+def _equals(value: Column, kind: Column, wanted: object) -> Column:
+    """Whether a variant is the wanted JSON value; 1 and 1.0 are the same."""
+    if isinstance(wanted, (int, float)) and not isinstance(wanted, bool):
+        return kind.rlike(f"^({TYPES['number']})") & (F.try_variant_get(value, "$", "double") == float(wanted))
+    return F.to_json(value) == F.to_json(F.parse_json(F.lit(json.dumps(wanted))))
+
+
+def _problems(schema: Mapping | bool, value: Column, at: str = "") -> Column:
+    """What is wrong with a variant, as an array of short texts; ``at`` is its place in the arguments."""
+    if isinstance(schema, bool):
+        return F.array(*([] if schema else [F.lit(f"{at or 'value'} is not allowed")])).cast("array<string>")
+    unknown = sorted(set(schema) - NOTES - CHECKED)
+    if unknown:
+        raise ValueError(f"schema keywords that can't be checked: {', '.join(unknown)}")
+    name, kind = at or "value", F.schema_of_variant(value)
+    found, inner = [], []
+
+    types = schema.get("type", [])
+    types = [types] if isinstance(types, str) else types
+    if types:
+        found.append(F.when(~kind.rlike(f"^({'|'.join(TYPES[t] for t in types)})"), f"{name} is not of type {' or '.join(types)}"))
+    for word in sorted({"const", "enum"} & schema.keys()):
+        choices = schema[word] if word == "enum" else [schema[word]]
+        fits = reduce(or_, (_equals(value, kind, x) for x in choices), F.lit(False))
+        found.append(F.when(~fits, f"{name} is not one of {json.dumps(choices, ensure_ascii=False)}"))
+
+    number = F.when(kind.rlike(f"^({TYPES['number']})"), F.try_variant_get(value, "$", "double"))
+    length = F.length(F.when(kind == "STRING", F.try_variant_get(value, "$", "string")))
+    items = F.when(kind.startswith("ARRAY"), F.try_variant_get(value, "$", "array<variant>"))
+    size = F.when(items.isNotNull(), F.size(items))
+    for word, measure, breaks, text in (
+            ("minimum", number, lt, "is less than"), ("maximum", number, gt, "is more than"),
+            ("exclusiveMinimum", number, le, "is not more than"), ("exclusiveMaximum", number, ge, "is not less than"),
+            ("minLength", length, lt, "is shorter than"), ("maxLength", length, gt, "is longer than"),
+            ("minItems", size, lt, "has fewer items than"), ("maxItems", size, gt, "has more items than")):
+        if word in schema:
+            found.append(F.when(breaks(measure, F.lit(schema[word])), f"{name} {text} {schema[word]}"))
+    if "pattern" in schema:
+        text = F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+        found.append(F.when(~text.rlike(schema["pattern"]), f"{name} doesn't match {schema['pattern']}"))
+    if "items" in schema:
+        inner.append(F.array_distinct(F.flatten(F.transform(items, lambda x: _problems(schema["items"], x, f"{at}[]")))))
+
+    fields = F.when(kind.startswith("OBJECT"), F.try_variant_get(value, "$", "map<string,variant>"))
+    keys, properties, dot = F.map_keys(fields), schema.get("properties", {}), f"{at}." if at else ""
     for key in sorted(schema.get("required", ())):
-        found.append(F.when(~F.array_contains(keys, key), f"{key} is missing"))
+        found.append(F.when(~F.array_contains(keys, key), f"{dot}{key} is missing"))
     for key, rule in sorted(properties.items()):
-        kind = F.schema_of_variant(F.try_variant_get(arguments, f"$['{key}']", "variant"))
-        found.append(F.when(F.array_contains(keys, key) & ~kind.rlike(f"^({TYPES[rule['type']]})"),
-                            f"{key} is not of type {rule['type']}"))
-    if schema.get("additionalProperties", True) is False:
-        extra = F.array_sort(F.array_except(keys, F.array(*map(F.lit, properties)).cast("array<string>")))
-        found.append(F.when(F.size(extra) > 0, F.concat(F.lit("unknown: "), F.array_join(extra, ", "))))
-    return F.array_compact(F.array(*found)) if found else F.array().cast("array<string>")
+        inner.append(F.when(F.array_contains(keys, key), _problems(rule, F.try_element_at(fields, F.lit(key)), f"{dot}{key}")))
+    more = schema.get("additionalProperties", True)
+    extra = F.array_sort(F.array_except(keys, F.array(*map(F.lit, properties)).cast("array<string>")))
+    if more is False:
+        inner.append(F.when(F.size(extra) > 0, F.array(F.concat(
+            F.lit(f"unknown{' in ' * bool(at)}{at}: "), F.array_join(extra, ", ")))))
+    elif more is not True:
+        inner.append(F.array_distinct(F.flatten(F.transform(
+            extra, lambda key: _problems(more, F.try_element_at(fields, key), f"{dot}*")))))
+
+    inner += [_problems(x, value, at) for x in schema.get("allOf", ())]
+    for word, fits in (("anyOf", lambda n: n > 0), ("oneOf", lambda n: n == 1)):
+        if word in schema:
+            n = reduce(add, ((F.size(_problems(x, value, at)) == 0).cast("int") for x in schema[word]))
+            found.append(F.when(~fits(n), f"{name} doesn't fit {word}"))
+    none = F.array().cast("array<string>")
+    own = F.array_compact(F.array(*found)) if found else none
+    return F.concat(own, *(F.coalesce(x, none) for x in inner))
 
 
 def check_arguments(name: Column, text: Column, tools: Mapping[str, Mapping]) -> Column:
     """What is wrong with a call's arguments; null if nothing is.
 
-    ``tools`` maps a tool's name to the JSON schema of its arguments, of which
-    ``properties`` with a ``type`` each, ``required`` and ``additionalProperties`` count.
+    ``tools`` maps a tool's name to the JSON schema of its arguments. Nested objects
+    and items of arrays are checked as well. A schema with a keyword that can't be
+    checked, such as ``$ref``, is an error.
     """
     arguments, keys = F.try_parse_json(text), F.json_object_keys(text)
     found = F.array(F.lit("unknown tool"))
     for tool, schema in tools.items():
-        found = F.when(name == tool, _problems(tool, schema, arguments, keys)).otherwise(found)
+        found = F.when(name == tool, _problems(schema, arguments)).otherwise(found)
     found = F.when(arguments.isNull() | keys.isNull(), F.array(F.lit("arguments are no JSON object"))).otherwise(found)
     return F.when(F.size(found) > 0, F.array_join(found, "; "))
 

@@ -118,3 +118,20 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
         ("call", "c", "no result; arguments are no JSON object"), ("message", None, None), ("result", None, "no call")]
     assert found[2].item == '{"arguments":{"x":1,"y":1.5},"id":"a","name":"add","role":"assistant"}'
     assert json.loads(found[9].item)["arguments"] == "{"
+
+
+def test_arguments_are_checked_in_depth(spark):
+    place = {"type": "object", "properties": {"lat": {"type": "number", "minimum": -90, "maximum": 90}}, "required": ["lat"]}
+    tools = {"go": {"properties": {
+        "by": {"enum": ["car", "foot", 1]}, "stops": {"type": "array", "items": place, "maxItems": 2}, "start": place,
+        "note": {"type": ["string", "null"], "maxLength": 3}, "any": {"description": "no type"}}}}
+    wanted = {
+        '{"by": "car", "stops": [{"lat": 1}], "start": {"lat": 2.5}, "note": null, "any": [1]}': None, '{"by": 1.0, "note": "abc"}': None,
+        '{"by": "boat"}': 'by is not one of ["car", "foot", 1]', '{"start": {}}': "start.lat is missing",
+        '{"stops": [{"lat": 1}, {"lat": 100}]}': "stops[].lat is more than 90", '{"stops": [3]}': "stops[] is not of type object",
+        '{"stops": [{"lat": 1}, {"lat": 1}, {"lat": 1}]}': "stops has more items than 2",
+        '{"start": {"lat": "x"}}': "start.lat is not of type number", '{"note": 5}': "note is not of type string or null",
+        '{"note": "long"}': "note is longer than 3"}
+    rows = spark.createDataFrame([(x,) for x in wanted], "arguments string")
+    found = rows.select("arguments", tool_calls.check_arguments(F.lit("go"), F.col("arguments"), tools).alias("problem"))
+    assert {r.arguments: r.problem for r in found.collect()} == wanted
