@@ -98,6 +98,9 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
 
     share = F.col("all") / total
     repeats = F.when(F.col("all") > 0, F.pow(share, F.lit(exponent - 1)) * (scale or 0.0)).otherwise(1.0)
+    # Powers round: a source to be read n times in whole must not miss its last documents or begin once more.
+    whole = F.rint(repeats)
+    repeats = F.when((whole >= 1) & (F.abs(repeats - whole) < 1e-9), whole).otherwise(repeats)
     plan = sources.select("of", "all", repeats.alias("repeats"), (F.pow(share, F.lit(exponent)) / (norm or 1.0)).alias("weight"),
                           F.ceil(F.col("all") / block_tokens).alias("blocks"))
     draws = (rows.join(plan, "of")

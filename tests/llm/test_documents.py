@@ -161,6 +161,14 @@ def test_mix_meets_its_limits(spark):
     assert len(parts) == 4 and max(parts) < 1.1 * min(parts)
 
 
+@pytest.mark.parametrize("words", [(7, 2), (10, 3)])
+def test_mix_keeps_texts_without_words(spark, words):
+    """The larger source is read once, which rounding could make a little less."""
+    rows = [(0, "w " * words[0], "large"), (1, "w " * words[1], "small"), *((n, "", "large") for n in range(2, 40))]
+    drawn = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repeats=None)
+    assert Counter(r.doc_id for r in drawn.where("source = 'large'").collect()) == Counter({0, *range(2, 40)})
+
+
 def test_mix_reaches_a_target_entropy(spark):
     shares = spark.createDataFrame([(x,) for x in (0.7, 0.2, 0.07, 0.03)], "share double")
     exponent = mixing.find_exponent(shares, 0.9, None)
