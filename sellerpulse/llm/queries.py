@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerpulse.llm import bpe, exact_dedup, mixing, neighbours, quality, shards, simhash, spotsigs, warc
+from sellerpulse.llm import (
+    bpe, divergence, exact_dedup, languages, mixing, neighbours, quality, shards, simhash, spotsigs, warc)
 from sellerpulse.session import scratch_dir
 
 
@@ -80,6 +81,18 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mix_sources(_table(spark, root, "documents"), max_repeats=4.0)
 
 
+def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How each source differs from the others of its language, and by which words."""
+    return divergence.source_divergence(_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The languages of all documents, learnt from those that aren't held out."""
+    docs = _table(spark, root, "documents")
+    return languages.identify_languages(docs, docs.where(~quality.held_out())).select(
+        "doc_id", quality.held_out().alias("held_out"), "lang_pred", "score")
+
+
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """All pages as web archive records, written to packages and read back."""
     folder = scratch_dir(spark, "web-archive")
