@@ -117,11 +117,14 @@ def campaign_ad_fact(spark: SparkSession, root: Folder) -> DataFrame:
     return facts.campaign_ad_fact(ad_feeds(spark, root))
 
 
-def product_ad_fact(spark: SparkSession, root: Folder) -> DataFrame:
-    """Daily ad totals per tenant, country, ASIN, campaign and ad type."""
+def product_ad_fact(spark: SparkSession, root: Folder, sales_14d_tenants: Sequence[str] = ()) -> DataFrame:
+    """Daily ad totals per tenant, country, ASIN, campaign and ad type.
+
+    Sponsored Products sales count 14 days instead of 7 for tenants whose name contains one of ``sales_14d_tenants``.
+    """
     return facts.product_ad_fact(
         stage_sp_product_ads(spark, root), stage_sb_campaigns(spark, root),
-        stage_sbv_campaigns(spark, root), stage_sd_product_ads(spark, root))
+        stage_sbv_campaigns(spark, root), stage_sd_product_ads(spark, root), sales_14d_tenants)
 
 
 def order_fact(spark: SparkSession, root: Folder) -> DataFrame:

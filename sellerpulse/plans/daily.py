@@ -5,6 +5,7 @@ Layout below ``warehouse``:
 * ``stage/<stage>``  - incremental stage tables (partitioned by load day)
 * ``fact/<fact>``    - incremental facts (campaign ad fact, product ad fact, order fact)
 * ``quarantine/orders`` - order rows that fail validation, kept out of the stage
+* ``quarantine/traffic`` - traffic text values that can't be read, which count as missing
 * ``final/<output>`` - the published account KPI tree, campaign alerts and
   product alerts, replaced in full on every run
 
@@ -38,18 +39,23 @@ def _concurrently(jobs: dict[str, Callable[[], object]]) -> None:
             done.result()
 
 
-def run_daily(spark: SparkSession, root: str, warehouse: str, run_date: dt.date,
+def run_daily(spark: SparkSession, root: str | Reports, warehouse: str, run_date: dt.date,
               as_of: dt.date | None = None, deny: Sequence[str] = (),
               sales_14d_tenants: Sequence[str] = ()) -> DataFrame:
     """Run one day and return one row per published output with its row count.
 
-    Tenants in ``deny`` appear in no stage, so in nothing built from them.
+    ``root`` is the folder of the reports, or its ``Reports``. Tenants in ``deny`` appear in
+    no stage, so in nothing built from them. A run without new loads publishes the same again.
+    Only load days that the stages read are validated.
     """
     ensure_utc(spark)
-    reports = Reports(spark, root)
+    reports = root if isinstance(root, Reports) else Reports(spark, root)
     as_of = as_of or run_date
     raws = {s.name: reports[s.table] for s in staging.STAGES.values()}
-    raws[staging.ORDERS.name] = audits.quarantine_orders(raws[staging.ORDERS.name], f"{warehouse}/quarantine/orders")
+    for spec, quarantine, name in ((staging.ORDERS, audits.quarantine_orders, "orders"),
+                                   (staging.TRAFFIC, audits.quarantine_traffic_text, "traffic")):
+        raws[spec.name] = quarantine(raws[spec.name], f"{warehouse}/quarantine/{name}",
+                                     inc.unread_after(spark, f"{warehouse}/stage/{spec.name}"))
     parents = {s.name: inc.Parent(f"{warehouse}/stage/{s.name}", s, staging.stage(raws[s.name], s, deny).schema)
                for s in staging.STAGES.values()}
 

@@ -57,7 +57,6 @@ def replace_table(df: DataFrame, path: str) -> None:
 
 STATE_SCHEMA = T.StructType([
     T.StructField("max_load_ms", T.LongType()),
-    T.StructField("horizon_ms", T.LongType()),
     T.StructField("latest_part", T.DateType()),
 ])
 
@@ -67,7 +66,6 @@ class RunState:
     """Progress of an incremental target, written when a run finishes.
 
     max_load_ms: newest load time in the target.
-    horizon_ms:  newest source load time the run had seen.
     latest_part: newest part_key written (facts stamped by run day).
 
     A run that stops before finishing leaves the previous state, so its rerun
@@ -75,7 +73,6 @@ class RunState:
     """
 
     max_load_ms: int | None = None
-    horizon_ms: int | None = None
     latest_part: dt.date | None = None
 
 
@@ -95,7 +92,6 @@ def read_state(spark: SparkSession, target: str) -> RunState | None:
 def write_state(spark: SparkSession, target: str, state: RunState) -> None:
     df = spark.range(1).select(
         F.lit(state.max_load_ms).cast("long").alias("max_load_ms"),
-        F.lit(state.horizon_ms).cast("long").alias("horizon_ms"),
         F.lit(state.latest_part).cast("date").alias("latest_part"),
     )
     df.coalesce(1).write.mode("append").parquet(state_path(target))
