@@ -183,11 +183,11 @@ def encode(text: Column | str, definition: str) -> Column:
 
 
 def encode_and_decode(text: Column | str, definition: str) -> Column:
-    """Both at once, as a struct of ``ids`` and ``decoded``; the text is encoded only once."""
+    """Both at once, as a struct of ``ids`` and ``decoded``. A text that repeats within a batch is encoded only once."""
     def run(texts: pa.Array) -> pa.Array:
-        tokens = tokenizer(definition)
-        ids = tokens.encode_batch(texts)
-        return pa.StructArray.from_arrays([ids, tokens.decode_batch(ids)], ["ids", "decoded"])
+        tokens, each = tokenizer(definition), texts.fill_null("").dictionary_encode()
+        ids = tokens.encode_batch(each.dictionary)
+        return pa.StructArray.from_arrays([ids, tokens.decode_batch(ids)], ["ids", "decoded"]).take(each.indices)
     return F.arrow_udf(run, "ids array<int>, decoded string")(text)
 
 

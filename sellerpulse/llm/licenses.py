@@ -78,7 +78,7 @@ class Matcher:
     """Compares texts with passages, given how many of ``files`` have each word; words not given are rare."""
 
     def __init__(self, passages: Mapping[str, Sequence[str]], having: Mapping[bytes, int], files: int, threshold: float):
-        self.threshold = threshold
+        self.threshold, files = threshold, max(files, 1)
         self.weight = {t: math.log((2 + files) / (1 + n)) for t, n in having.items()}
         self.other = math.log((2 + files) / (1 + max(1, files / RAREST)))
         self.passages = defaultdict(set)  # by the words of which a run must have one

@@ -36,9 +36,10 @@ def size_shards(docs: DataFrame, shards: int = 40, overhead: int = 16,
     A document's size is its text's UTF-8 bytes plus ``overhead``; a missing
     text has none. Returns one row per document: ``doc_id``, ``size``,
     ``text_crc32``, ``shard`` (0 to ``shards - 1``) and ``slot``, its place in
-    the shard, without gaps from 0. Equal texts share a shard, unless they
-    alone exceed an even share: then their documents are spread. A shard misses
-    an even share by no more than what stays together at its two ends.
+    the shard, without gaps from 0. Equal texts share a shard, unless they fill more
+    than one of the ``RANGES`` parts of an even share: then they are dealt in pieces. A shard misses
+    an even share by no more than half of what stays together at each of its ends, so by one such part
+    unless single documents are larger.
     Repeated rows are dealt one by one, rows without a number left out; an empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -65,13 +66,9 @@ def size_shards(docs: DataFrame, shards: int = 40, overhead: int = 16,
     # One row per range: few, whatever the size of the corpus.
     starts = (units.groupBy("range").agg(F.sum("bytes").alias("all"))
               .select("range", _before("all", W.orderBy("range")).alias("start")))
-    together = W.partitionBy("range", "key")
     units = (units.join(F.broadcast(starts), "range")
-             .withColumn("start", F.col("start") + _before("bytes", W.partitionBy("range").orderBy("key", "piece")))
-             .withColumn("group_bytes", F.sum("bytes").over(together))
-             .withColumn("group_start", F.min("start").over(together)))
-    middle = (F.when(F.col("group_bytes") * shards <= total, F.col("group_start") + F.col("group_bytes") / 2)
-              .otherwise(F.col("start") + F.col("bytes") / 2))
+             .withColumn("start", F.col("start") + _before("bytes", W.partitionBy("range").orderBy("key", "piece"))))
+    middle = F.col("start") + F.col("bytes") / 2
     units = units.withColumn("shard", F.least(F.floor(middle * shards / total), F.lit(shards - 1)).cast("int"))
 
     full = (units.groupBy("shard", "range").agg(F.sum("rows").alias("all"))

@@ -173,20 +173,37 @@ READ = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type",
                   ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
 
 
+def _neighbours(batch: pa.RecordBatch) -> Iterator[tuple[str, int, list[int]]]:
+    """Runs of records without a gap: their package, where they begin, and each one's length. A run is one read."""
+    run, end = None, 0
+    for path, start, length in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        if run and (path, start) == (run[0], end) and end + length - run[1] <= READ_BYTES:
+            run[2].append(length)
+        else:
+            if run:
+                yield run
+            run = path, start, [length]
+        end = start + length
+    if run:
+        yield run
+
+
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reads records by their place; those of a task are neighbours."""
     path, file = None, None
     for batch in batches:
-        rows = []
-        for name, start, length in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for name, start, lengths in _neighbours(batch):
             if name != path:
                 files, place = fs.FileSystem.from_uri(name)
                 path, file = name, files.open_input_file(place)
-            rows.append(parse_record(zlib.decompress(file.read_at(length, start), 31)))
-            if len(rows) == 500:
-                yield pa.RecordBatch.from_pylist(rows, READ)
-                rows = []
-        yield pa.RecordBatch.from_pylist(rows, READ)
+            packed, at, rows = memoryview(file.read_at(sum(lengths), start)), 0, []
+            for length in lengths:
+                rows.append(parse_record(zlib.decompress(packed[at:at + length], 31)))
+                at += length
+                if len(rows) == 500:
+                    yield pa.RecordBatch.from_pylist(rows, READ)
+                    rows = []
+            yield pa.RecordBatch.from_pylist(rows, READ)
 
 
 def read_packages(packages: DataFrame) -> DataFrame:
@@ -195,9 +212,10 @@ def read_packages(packages: DataFrame) -> DataFrame:
     Returns one row per record: ``page_id``, ``url``, ``record_type``,
     ``refers_to``, ``payload`` (null for a revisit), ``payload_bytes`` and
     ``payload_digest`` of the full payload. Records are dealt out by place, so many
-    tasks read one package.
+    tasks read one package, each about ``READ_BYTES``.
     """
-    places = packages.select("path").mapInArrow(_places, "path string, start long, length long")
-    return (places.repartition("path", F.floor(F.col("start") / READ_BYTES)).sortWithinPartitions("path", "start")
+    places = written(packages.select("path").mapInArrow(_places, "path string, start long, length long"), "record-places")
+    tasks = (places.agg(F.sum("length")).first()[0] or 0) // READ_BYTES + 1
+    return (places.repartition(tasks, "path", F.floor(F.col("start") / READ_BYTES)).sortWithinPartitions("path", "start")
             .mapInArrow(_fetch, "page_id long, url string, record_type string, refers_to long, payload binary, "
                                 "payload_bytes long, payload_digest string"))

@@ -148,6 +148,42 @@ def test_shards_are_even_and_keep_copies_together(spark, docs):
     assert len(sizes) == 8 and max(sizes.values()) < 1.05 * min(sizes.values())
 
 
+def test_shards_stay_even_with_groups_about_as_large_as_one(spark):
+    """Three groups of copies take just under an even share of ten each, a fourth just over."""
+    sizes = {"a": 94, "b": 97, "c": 99, "d": 104}
+    rows = {k * 1000 + n: letter * 984 for k, (letter, count) in enumerate(sizes.items()) for n in range(count)}
+    rows |= {9000 + n: f"{n:04d}" * 246 for n in range(606)}
+    found = Counter()
+    for r in shards.size_shards(documents(spark, rows), 10).collect():
+        found[r.shard] += r.size
+    even = sum(found.values()) / 10
+    assert len(found) == 10 and all(abs(x - even) <= 0.05 * even for x in found.values())
+
+
+def test_token_digests_are_those_of_the_tokenizers_library(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    for r in queries.token_digests(docs, bpe.read_definition(path)).collect():
+        ids = library.encode(texts()[r.doc_id] or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (
+            len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
+
+
+def test_fingerprints_of_edited_and_following_texts(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in queries.document_fingerprints(spark, str(tmp_path)).collect()}
+    order = sorted(texts(), reverse=True)
+    assert sorted(found, reverse=True) == order
+    for i, following in zip(order, [*order[1:], order[0]], strict=True):
+        r, text, then = found[i], texts()[i] or "", texts()[following] or ""
+        edited = text[:len(text) - len(text) // 2] + then[:len(text) // 2]
+        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        sets = [set(spotsigs.signatures(x.encode()).tolist()) for x in (text, edited, then)]
+        assert r.near_edited == pytest.approx(len(sets[0] & sets[1]) / len(sets[0] | sets[1]))
+        assert r.near_next == pytest.approx(len(sets[0] & sets[2]) / len(sets[0] | sets[2]))
+
+
 def test_mix_meets_its_limits(spark):
     rows = {n: "w " * (1 + n % 7) for n in range(900)}
     docs = documents(spark, rows)

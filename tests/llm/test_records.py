@@ -135,3 +135,16 @@ def test_arguments_are_checked_in_depth(spark):
     rows = spark.createDataFrame([(x,) for x in wanted], "arguments string")
     found = rows.select("arguments", tool_calls.check_arguments(F.lit("go"), F.col("arguments"), tools).alias("problem"))
     assert {r.arguments: r.problem for r in found.collect()} == wanted
+
+
+def test_no_files_have_no_licenses(spark):
+    assert licenses.scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_many_tasks_read_one_archive(spark, monkeypatch):
+    monkeypatch.setattr(warc, "READ_BYTES", 1000)
+    pages = spark.range(60).selectExpr("id as page_id", "'u' as url", "repeat(uuid(), 5) as html").coalesce(1)
+    packages = warc.write_packages(pages, scratch_dir(spark, "test-archive"), "2025-01-01T00:00:00Z")
+    found = warc.read_packages(packages).select("page_id", "payload_bytes", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.page_id for r in found) == list(range(60)) and {r.payload_bytes for r in found} == {180}
+    assert packages.count() == 1 and len({r.task for r in found}) > 5
