@@ -14,7 +14,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerpulse.plans import alerts, audits, facts, marts, monthly, offboarding, staging
+from sellerpulse.plans import alert_refresh, alerts, audits, facts, marts, monthly, offboarding, staging
 from sellerpulse.operators.scoring import threshold_pivot as _pivot
 from sellerpulse.session import ensure_utc, scratch_dir, written
 from sellerpulse.sources.reports import Reports, publish_view
@@ -417,6 +417,16 @@ def alert_restatements(spark: SparkSession, root: Folder, known_at: datetime = d
     return alerts.alert_restatements(campaign_alerts(spark, then), campaign_alerts(spark, now), known_at)
 
 
+def incremental_alert_refresh(spark: SparkSession, root: Folder, known_at: datetime = datetime(2025, 4, 1)) -> DataFrame:
+    """Publishes campaign alerts as of ``known_at`` (UTC), then brings them up to date with all later loads.
+
+    One row per account-day: its campaign-days, how many of them the new loads could reach and were
+    scored again, and its alerts before and after. Like the next job, this one writes its tables when it is called.
+    """
+    return alert_refresh.refresh_report(spark, reports(spark, root), threshold_pivot(spark, root),
+                                        scratch_dir(spark, "alert-refresh"), known_at)
+
+
 def tenant_offboarding(spark: SparkSession, root: Folder, deny: Sequence[str] = ("ZANQUIRO",)) -> DataFrame:
     """Writes all stages and facts, removes the tenants on ``deny`` from them, and reports rows before and after.
 

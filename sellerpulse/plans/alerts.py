@@ -77,6 +77,14 @@ def campaign_alerts(daily: DataFrame, thresholds: DataFrame) -> DataFrame:
     return campaign_change_status(daily, thresholds).filter(any_status(CAMPAIGN_SPEC.triggers))
 
 
+def campaign_alerts_of(daily: DataFrame, thresholds: DataFrame, wanted: str) -> DataFrame:
+    """The same for the campaign-days where ``wanted`` is true; all of ``daily`` counts as history."""
+    spec = CAMPAIGN_SPEC
+    df = attach_thresholds(with_history(daily, spec).filter(wanted).drop(wanted), thresholds)
+    return score(stack_baselines(df, spec), spec).select(*CAMPAIGN_KEYS, "comparison_type", *_kpi_triplets(spec)).filter(
+        any_status(spec.triggers))
+
+
 def campaign_wow_alerts(daily: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Campaign alerts against the same day last week."""
     return campaign_alerts(daily, thresholds).filter(F.col("comparison_type") == LAST_WEEK)
