@@ -35,6 +35,7 @@ def _next_siblings(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     count = nodes.where("parent is not null").groupBy("parent").agg(F.count("*").alias("n_children"))
     dealt = nodes.select("id", "parent").join(count, "parent").withColumn(
         "part", F.pmod(F.xxhash64("id"), F.ceil(F.sqrt("n_children"))).cast("int"))
+    dealt = dealt.repartition("parent", "part")  # else the join's partitions, one for each parent, would stay
     heads = dealt.groupBy("parent", "part").agg(F.min("id").alias("head"))
     following = heads.select("parent", "part", F.lead("head").over(W.partitionBy("parent").orderBy("part")).alias("following"))
     inside = F.lead("id").over(W.partitionBy("parent", "part").orderBy("id"))
