@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 #: Lengths of pieces, in the order in which they are tried.
 PIECES = (4, 3, 2, 1)
 #: Terms whose scores a task remembers.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
 UNKNOWN = "und"
 
 
@@ -131,10 +132,13 @@ def learn(labelled: DataFrame, words: int = 100_000, pieces_each: int = 20_000)
     all_of = counts.groupBy("lang", "length").agg(F.sum("n").alias("all"))
     shares = counts.join(F.broadcast(all_of), ["lang", "length"]).groupBy("length", "part").agg(
         F.max(F.col("n") / F.col("all")).alias("share"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"))
+    # Written first, so that executors choose among all parts and the driver reads only those chosen.
+    most = written(reduce(DataFrame.unionByName, [
+        shares.where(F.col("length") == length).orderBy(F.desc("share"), "part").limit(pieces_each if length else words)
+        for length in (0, *PIECES)]).select("length", "part", "n"), "frequent-parts")
     rows, table = {}, []
     for length in (0, *PIECES):
-        most = pieces_each if length else words
-        found = shares.where(F.col("length") == length).orderBy(F.desc("share"), "part").limit(most).select("part", "n").collect()
+        found = most.where(F.col("length") == length).orderBy("part").collect()
         seen = np.array([[r.n.get(lang, 0) for lang in languages] for r in found], float).reshape(len(found), len(languages))
         total = np.array([totals.get((lang, length), 0) for lang in languages], float)
         rows[length] = {r.part: n for n, r in enumerate(found, sum(map(len, table)))}
