@@ -1 +1 @@
-"""Reusable table operators: dedup, history windows, scoring, sized broadcast joins."""
+"""Reusable table operators: dedup, history windows, scoring, joins on keys that may be NULL."""
