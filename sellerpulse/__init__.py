@@ -9,7 +9,7 @@ Layout:
 
 * ``functions`` - column expressions (keys, parsing, country maps, ratios).
 * ``operators`` - reusable table operators (newest-delivery dedup, history
-  windows, baseline scoring, size-checked broadcast).
+  windows, baseline scoring, null-safe joins).
 * ``sources``   - report readers and partitioned table writers.
 * ``plans``     - staging, facts, marts, alerts and audits built from them.
 * ``streaming`` - Structured Streaming versions of the current-state jobs.
