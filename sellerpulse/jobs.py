@@ -14,7 +14,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellerpulse.plans import alert_refresh, alerts, audits, facts, marts, monthly, offboarding, staging
+from sellerpulse.plans import advice, alert_refresh, alerts, audits, facts, marts, monthly, offboarding, staging
 from sellerpulse.operators.scoring import threshold_pivot as _pivot
 from sellerpulse.session import ensure_utc, scratch_dir, written
 from sellerpulse.sources.reports import Reports, publish_view
@@ -398,6 +398,17 @@ def threshold_coverage(spark: SparkSession, root: Folder) -> DataFrame:
                                      reports(spark, root).thresholds)
 
 
+def threshold_proposals(spark: SparkSession, root: Folder, quiet: float = 0.9) -> DataFrame:
+    """Alert limits per account, month and KPI that leave ``quiet`` of the days without an alert, beside today's alerts."""
+    return advice.threshold_proposals(account_daily(spark, root), threshold_pivot(spark, root), quiet)
+
+
+def wasted_ad_spend(spark: SparkSession, root: Folder) -> DataFrame:
+    """Monthly ad spend per product on days without stock or without the buy box."""
+    return advice.wasted_ad_spend(product_ad_fact(spark, root), product_stock_daily(spark, root),
+                                  product_sessions_buybox(spark, root), threshold_pivot(spark, root))
+
+
 def alert_digest(spark: SparkSession, root: Folder) -> DataFrame:
     """Campaign and product alert counts per account-day, comparison, KPI and direction."""
     pivot = threshold_pivot(spark, root)

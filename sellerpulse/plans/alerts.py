@@ -115,11 +115,15 @@ PRODUCT_SPEC = ScoreSpec(
 )
 
 
+def low_buy_box(buy_box: str = "BuyBoxPercent") -> F.Column:
+    """Buy-box share (a fraction) below its 0-100 limit."""
+    return F.col(buy_box) < F.col("thp_BuyBoxPercent").cast("double") / F.lit(100.0)
+
+
 def level_alert(buy_box: str = "BuyBoxPercent", return_rate: str = "ReturnRate") -> F.Column:
-    """Buy-box share (a fraction) below its 0-100 limit, or return rate above its limit."""
-    low_buy_box = F.col(buy_box) < F.col("thp_BuyBoxPercent").cast("double") / F.lit(100.0)
+    """Buy-box share below its limit, or return rate above its own."""
     high_returns = F.col(return_rate) > F.col("thp_ReturnRate").cast("double")
-    return F.coalesce(low_buy_box, F.lit(False)) | F.coalesce(high_returns, F.lit(False))
+    return F.coalesce(low_buy_box(buy_box), F.lit(False)) | F.coalesce(high_returns, F.lit(False))
 
 
 def product_level_alerts(daily: DataFrame, thresholds: DataFrame) -> DataFrame:
