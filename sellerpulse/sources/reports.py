@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,13 +100,26 @@ def aligned(df: DataFrame, schema: T.StructType) -> DataFrame:
          else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema])
 
 
+def widest_type(spark: SparkSession, types: Sequence[T.DataType]) -> T.DataType:
+    """A type that holds the values of all given ones: the one Spark gives their union, else text."""
+    different = list(dict.fromkeys(types))
+    if len(different) == 1:
+        return different[0]
+    if T.StringType() in different:
+        return T.StringType()
+    try:
+        return reduce(DataFrame.union, [spark.createDataFrame([], T.StructType([T.StructField("c", t)])) for t in different]).schema["c"].dataType
+    except AnalysisException:
+        return T.StringType()
+
+
 def scan_shards(spark: SparkSession, folder: str, like: str, schema: T.StructType | None = None,
                 exclude_audit: bool = False) -> DataFrame:
     """Scan every shard table ``<folder>/<tenant>_<report>`` whose name matches ``like`` as one table.
 
     Tables may differ in columns, types and order; each is aligned to ``schema``
     by column name. Without one, the columns of all tables are taken, each with
-    the type that it has in the first table by name. Tables of equal schema share
+    a type that holds its values from every table. Tables of equal schema share
     a scan, so the plan grows with the number of schemas, not of tenants.
     ``shard`` is a table's own column where it has one, else its folder's name.
     A LIKE '_' matches any one character, as in SQL.
@@ -116,14 +130,15 @@ def scan_shards(spark: SparkSession, folder: str, like: str, schema: T.StructTyp
     with ThreadPoolExecutor(8) as pool:
         schemas = list(pool.map(lambda table: spark.read.parquet(table).schema, tables))
     alike: dict[str, list[str]] = {}
-    columns: dict[str, T.StructField] = {}
+    columns: dict[str, list[T.StructField]] = {}
     for table, found in zip(tables, schemas, strict=True):
         alike.setdefault(found.json(), []).append(table)
         for field in found:
-            columns.setdefault(field.name.lower(), field)
+            columns.setdefault(field.name.lower(), []).append(field)
     if schema is None:
         columns.pop("shard", None)
-        schema = T.StructType([T.StructField("shard", T.StringType()), *columns.values()])
+        schema = T.StructType([T.StructField("shard", T.StringType()), *[
+            T.StructField(same[0].name, widest_type(spark, [f.dataType for f in same])) for same in columns.values()]])
     parts = []
     for found, paths in alike.items():
         df = spark.read.schema(T.StructType.fromJson(json.loads(found))).parquet(*paths)

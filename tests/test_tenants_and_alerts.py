@@ -23,7 +23,17 @@ def test_drifted_shards_align_by_name(spark, tmp_path):
     wanted = spark.createDataFrame([], "shard string, clicks bigint, cost bigint, note string").schema
     df = scan_shards(spark, str(tmp_path), "%Ads", wanted)
     assert sorted(map(tuple, df.collect())) == [("acme_Ads", 1, 2, None), ("zeta_Ads", None, 3, "x")]
-    assert scan_shards(spark, str(tmp_path), "%Ads").columns == ["shard", "clicks", "cost", "note"]
+    assert sorted(map(tuple, scan_shards(spark, str(tmp_path), "%Ads").collect())) == [
+        ("acme_Ads", "1", "2", None), ("zeta_Ads", "many", "3", "x")]
+
+
+def test_a_column_takes_the_widest_type_of_its_shards(spark, tmp_path):
+    spark.sql("select 1 as clicks, date'2024-05-01' as day, 2 as cost, array(1) as extra").write.parquet(str(tmp_path / "acme_Ads"))
+    spark.sql("select 5000000000 as clicks, true as day, 2.75 as cost, 7 as extra").write.parquet(str(tmp_path / "zeta_Ads"))
+    df = scan_shards(spark, str(tmp_path), "%Ads")
+    assert dict(df.dtypes) == {"shard": "string", "clicks": "bigint", "day": "string", "cost": "decimal(12,2)", "extra": "string"}
+    assert sorted((r.clicks, r.day, float(r.cost), r.extra) for r in df.collect()) == [
+        (1, "2024-05-01", 2.0, "[1]"), (5000000000, "true", 2.75, "7")]
 
 
 def test_denied_tenant_is_in_no_report(spark, tmp_path):
