@@ -8,6 +8,8 @@ recursion and no subtree is gathered: they are differences between a node's two
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -29,13 +31,12 @@ def _list_sums(arcs: DataFrame, values: list[str]) -> DataFrame:
 def _next_siblings(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``id`` and ``sibling``, the next child of the same ``parent`` (null for the last), and each parent's ``first_child``.
 
-    Children are ordered in about as many groups as each then holds, so one node's very many children are never
-    sorted in one place.
+    A node's children are dealt out over at most the square root of all nodes' number, so very many
+    children of one node are never sorted in one place, nor are the groups that they form.
     """
-    count = nodes.where("parent is not null").groupBy("parent").agg(F.count("*").alias("n_children"))
-    dealt = nodes.select("id", "parent").join(count, "parent").withColumn(
-        "part", F.pmod(F.xxhash64("id"), F.ceil(F.sqrt("n_children"))).cast("int"))
-    dealt = dealt.repartition("parent", "part")  # else the join's partitions, one for each parent, would stay
+    parts = max(1, math.isqrt(nodes.count()))
+    dealt = nodes.where("parent is not null").select("id", "parent", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"))
+    count = dealt.groupBy("parent").agg(F.count("*").alias("n_children"))
     heads = dealt.groupBy("parent", "part").agg(F.min("id").alias("head"))
     following = heads.select("parent", "part", F.lead("head").over(W.partitionBy("parent").orderBy("part")).alias("following"))
     inside = F.lead("id").over(W.partitionBy("parent", "part").orderBy("id"))
