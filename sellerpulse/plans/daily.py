@@ -7,7 +7,7 @@ Layout below ``warehouse``:
 * ``quarantine/orders`` - order rows that fail validation, kept out of the stage
 * ``quarantine/traffic`` - traffic text values that can't be read, which count as missing
 * ``final/<output>`` - the published account KPI tree, campaign alerts and
-  product alerts, replaced in full on every run
+  product alerts, replaced in full on every run; read them with ``read_published``
 
 Marts are rebuilt from the current facts on each run; the facts and stages
 are written tables, which also cut the lineage of the mart plans.
@@ -27,7 +27,7 @@ from sellerpulse.operators.scoring import threshold_pivot
 from sellerpulse.plans import alerts, audits, facts, incremental as inc, marts, staging
 from sellerpulse.session import ensure_utc, written
 from sellerpulse.sources.reports import Reports
-from sellerpulse.sources.tables import replace_table
+from sellerpulse.sources.tables import publish_table, read_published
 
 OUTPUTS = ("account_kpi_tree", "campaign_alerts", "product_alerts")
 
@@ -109,7 +109,7 @@ def run_daily(spark: SparkSession, root: str | Reports, warehouse: str, run_date
         "campaign_alerts": alerts.campaign_alerts(marts.campaign_daily(product_fact), pivot),
         "product_alerts": alerts.product_alerts(written(product, "product-daily"), pivot),
     }
-    _concurrently({name: partial(replace_table, published[name], f"{warehouse}/final/{name}") for name in OUTPUTS})
-    counts = [spark.read.parquet(f"{warehouse}/final/{name}").groupBy().count().select(
+    _concurrently({name: partial(publish_table, published[name], f"{warehouse}/final/{name}") for name in OUTPUTS})
+    counts = [read_published(spark, f"{warehouse}/final/{name}").groupBy().count().select(
         F.lit(name).alias("output"), F.lit(run_date).alias("run_date"), F.col("count").alias("rows")) for name in OUTPUTS]
     return reduce(DataFrame.unionByName, counts)

@@ -12,6 +12,10 @@ Each incremental target keeps a record of its finished runs in
 table), one row per run. Every value in it only ever grows, so the greatest ones are
 the state, and a run adds its row without touching earlier ones. A target without a
 finished run counts as new, whatever a stopped run has left in it.
+
+Published tables are replaced as a whole while others read them. Two folders take
+turns: an output is written to the one that isn't in use, and a record then names
+it as the current one. A publication stopped at any moment leaves the last output.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,10 +55,38 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str = PARTITIO
 
 
 def replace_table(df: DataFrame, path: str) -> None:
-    """Replace the whole table."""
+    """Replace the whole table, which can't be read meanwhile."""
     df.write.mode("overwrite").parquet(path)
 
 
+_PUBLISHED = "folder string, number long"
+
+
+def _last_published(spark: SparkSession, path: str) -> Row | None:
+    """Folder and running number of the newest finished publication."""
+    records = read_or_none(spark, f"{path.rstrip('/')}/_published", T.StructType.fromDDL(_PUBLISHED))
+    return None if records is None else records.orderBy(F.desc("number")).first()
+
+
+def publish_table(df: DataFrame, path: str) -> None:
+    """Publish ``df`` as the table's new content; readers see the old one until it is complete.
+
+    One publication of a table may run at a time. The content before the last
+    stays in place until the next publication, for readers that have begun with it.
+    """
+    spark, last = df.sparkSession, _last_published(df.sparkSession, path)
+    folder = "second" if last and last.folder == "first" else "first"
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+    record = spark.range(1).select(F.lit(folder).alias("folder"), F.lit(last.number + 1 if last else 1).cast("long").alias("number"))
+    record.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/_published")
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The content published last, or None if nothing has been published."""
+    last = _last_published(spark, path)
+    return None if last is None else spark.read.parquet(f"{path.rstrip('/')}/{last.folder}")
+
+
 STATE_SCHEMA = T.StructType([
     T.StructField("max_load_ms", T.LongType()),
     T.StructField("latest_part", T.DateType()),

@@ -7,10 +7,19 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from sellerpulse.sources.reports import like_to_glob, publish_view, scan_shards
-from sellerpulse.sources.tables import RunState, overwrite_partitions, read_state, replace_table, write_state
+from sellerpulse.sources.tables import (
+    RunState,
+    overwrite_partitions,
+    publish_table,
+    read_published,
+    read_state,
+    replace_table,
+    write_state,
+)
 
 
 def test_like_pattern_becomes_glob():
@@ -36,11 +45,31 @@ def test_partition_overwrite_replaces_only_present_days(spark, tmp_path):
     assert [r.v for r in spark.read.parquet(path).collect()] == [9]
 
 
+def test_stopped_publication_leaves_the_last_output(spark, tmp_path):
+    path = str(tmp_path / "t")
+    fails = spark.range(1).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        publish_table(fails, path)
+    assert read_published(spark, path) is None
+    for rows in (1, 2, 3):
+        publish_table(spark.range(rows), path)
+        with pytest.raises(Exception, match="stopped"):
+            publish_table(fails, path)
+        assert read_published(spark, path).count() == rows
+
+
+def test_publication_may_read_the_table_it_replaces(spark, tmp_path):
+    path = str(tmp_path / "t")
+    publish_table(spark.range(2), path)
+    publish_table(read_published(spark, path).union(spark.range(1)), path)
+    assert sorted(r.id for r in read_published(spark, path).collect()) == [0, 0, 1]
+
+
 def test_run_state_round_trip(spark, tmp_path):
     target = str(tmp_path / "t")
     assert read_state(spark, target) is None
-    write_state(spark, target, RunState(5, 7, dt.date(2024, 3, 1)))
-    assert read_state(spark, target) == RunState(5, 7, dt.date(2024, 3, 1))
+    write_state(spark, target, RunState(5, dt.date(2024, 3, 1)))
+    assert read_state(spark, target) == RunState(5, dt.date(2024, 3, 1))
 
 
 def test_publish_view(spark):
