@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sellerpulse.functions import columns as C
 from sellerpulse import jobs
 from sellerpulse.operators import history as H
-from sellerpulse.operators.dedup import latest_batch, latest_row
+from sellerpulse.operators.dedup import delivery_order, latest_batch, latest_delivery, latest_row
 from sellerpulse.operators.scoring import change, status, threshold_pivot
 from sellerpulse.plans import alerts, marts
 
@@ -31,6 +31,20 @@ def test_newest_delivery_breaks_load_time_ties_by_batch(spark):
     assert sorted(r.load_batch_id for r in tied) == [1, 2]
 
 
+def test_newest_delivery_for_few_columns_is_that_of_whole_rows(spark):
+    columns = ["key", "first", "second", "load_ms", "load_batch_id"]
+    df = spark.createDataFrame(
+        [("a", "x", 9, 5, 1), ("a", "y", 1, 5, 1), ("a", "z", 1, 4, 2), ("b", None, 7, 5, 1), ("b", "", 1, 5, 1),
+         ("c", "x", 1, 5, 1), ("c", "x", 1, 5, 1), (None, "x", 2, None, 1), (None, "x", None, None, 1), ("d", "x", 1, 3, 1)],
+        "key string, first string, second long, load_ms long, load_batch_id long")
+    found = latest_delivery(df, ["key"], columns)
+    whole = latest_row(df, ["key"], delivery_order(columns, ["key"]))
+    assert found.columns == columns
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in whole.collect()}
+    assert found.count() == 5
+    assert {r.key: r.second for r in found.select("key", "second").collect()} == {"a": 1, "b": 1, "c": 1, "d": 1, None: 2}
+
+
 def test_newest_delivery_ranks_null_lowest_and_groups_null_keys(spark):
     df = spark.createDataFrame(
         [(None, 5, 1, None), (None, 5, 1, "x"), ("k", 1, 1, "y")], "key string, load_ms long, load_batch_id long, v string")

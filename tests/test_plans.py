@@ -67,3 +67,9 @@ def test_shard_catalog_reads_two_columns(spark, root):
     plan = physical_plan(jobs.shard_catalog(spark, root))
     schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan))
     assert schemas == {"struct<shard:string,load_ms:bigint>"}
+
+
+def test_order_fact_shuffles_only_the_columns_it_needs(spark, root):
+    plan = physical_plan(jobs.order_fact(spark, root))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan, flags=re.M)
+    assert shuffled and not any("buyer_company_name" in columns for columns in shuffled)
