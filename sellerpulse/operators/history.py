@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 WEEK_LAGS = (7, 14, 21, 28)
@@ -78,3 +78,31 @@ def row_average(value: str | Column, w: WindowSpec, rows: int) -> Column:
     """Mean over the up to ``rows`` rows before the row, skipping NULLs (double)."""
     v = F.col(value) if isinstance(value, str) else value
     return F.avg(v.cast("double")).over(w.rowsBetween(-rows, -1))
+
+
+def with_trailing_means(df: DataFrame, values: Sequence[str], w: WindowSpec, names: dict[tuple[str, int], str],
+                        calendar: bool, date_col: str = "report_date") -> DataFrame:
+    """Adds each value's mean over the n days (or rows) before the row, as ``names[value, n]``; NULL without any.
+
+    A mean comes from two running totals, so a row costs the same however long the mean reaches
+    back. That needs exact sums: ``values`` are whole or decimal numbers. Over days a NULL counts
+    as 0, as in ``trailing_sum_count``; over rows it is skipped, as in ``row_average``.
+    """
+    frame = w.rangeBetween if calendar else w.rowsBetween
+    so_far = frame(Window.unboundedPreceding, Window.currentRow)
+    dated = {v: _dated(v, date_col) if calendar else F.col(v) for v in values}
+    counts = [F.count(date_col).over(so_far).alias("days")] if calendar else [
+        F.count(c).over(so_far).alias(f"n_{v}") for v, c in dated.items()]
+    totals = df.withColumn("__totals", F.struct(*counts, *[F.sum(c).over(so_far).alias(v) for v, c in dated.items()]))
+    spans = sorted({n for _, n in names})
+    ends = [(F.last("__totals").over(frame(Window.unboundedPreceding, -n)) if calendar else F.lag("__totals", n).over(w))
+            .alias(f"__until{n}") for n in (1, *[n + 1 for n in spans])]
+
+    def within(field: str, n: int) -> str:
+        return f"(coalesce(__until1.{field}, 0) - coalesce(__until{n + 1}.{field}, 0))"
+
+    means = []
+    for (v, n), name in names.items():
+        count = within("days" if calendar else f"n_{v}", n)
+        means.append(f"case when {count} > 0 then cast({within(v, n)} as double) / cast({count} as double) end as {name}")
+    return totals.select(*df.columns, *ends).selectExpr(*df.columns, *means)

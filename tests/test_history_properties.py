@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from sellerpulse.operators import history as H
+from sellerpulse.operators.scoring import ScoreSpec, with_history
 
 BASE = dt.date(2023, 1, 1)
 
@@ -74,3 +75,17 @@ def test_windows_match_brute_force(spark, rows):
         assert a[0] == b[0] and a[1] == b[1], (k, a, b)
         for x, y in zip(a[2:], b[2:]):
             assert (x is None and y is None) or abs(x - y) < 1e-9, (k, a, b)
+
+
+def test_means_cost_the_same_however_far_they_reach_back(spark):
+    rows = [("a", BASE + dt.timedelta(days=d), None if d == 5 else d) for d in (0, 1, 5, 29, 30, 31, 95, 200)] + [("a", None, 7)]
+    df = spark.createDataFrame(rows, "sid string, report_date date, v long")
+    for kind, frame in (("calendar", "RangeFrame"), ("rows", "RowFrame")):
+        known = with_history(df, ScoreSpec(("sid",), ("v",), (), {}, history=kind))
+        plan = known._jdf.queryExecution().optimizedPlan().toString()
+        assert f"{frame}, -30, -1" not in plan and f"{frame}, -90, -1" not in plan
+        w = H.calendar_window(["sid"]) if kind == "calendar" else H.row_window(["sid"])
+        direct = df.select("report_date", *[
+            H.mean_or_null(*H.trailing_sum_count("v", w, n)) if kind == "calendar" else H.row_average("v", w, n) for n in (30, 90)])
+        want = {r[0]: tuple((x or 0.0) if kind == "calendar" else x for x in r[1:]) for r in direct.collect()}
+        assert {r.report_date: (r["__h_v_a30"], r["__h_v_a90"]) for r in known.collect()} == want
