@@ -9,6 +9,7 @@ import pytest
 from sellerpulse.operators.dedup import current_state
 from sellerpulse.sources import compaction
 from sellerpulse.sources.tables import overwrite_partitions
+from sellerpulse.streaming import latest
 from sellerpulse.streaming.latest import compact_latest, read_latest, upsert_batches
 
 KEYS = ["client_name", "sku"]
@@ -74,3 +75,11 @@ def test_streamed_table_keeps_one_row_per_key(spark, tmp_path):
     assert compact_latest(spark, path, ["sku"]) == 2
     assert spark.read.parquet(path).count() == 3
     assert sorted(map(tuple, read_latest(spark, path, ["sku"]).collect())) == [("a", 4), ("b", 2), ("c", 5)]
+
+
+def test_a_larger_streamed_table_is_read_in_more_tasks(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "latest")
+    upsert_batches(path)(spark.range(40).withColumnRenamed("id", "sku"), 0)
+    monkeypatch.setattr(latest, "ROWS_PER_TASK", 2)
+    read = read_latest(spark, path, ["sku"])
+    assert read.count() == 40 and read.rdd.getNumPartitions() == 20
