@@ -76,10 +76,13 @@ def test_drivers_rank_campaigns_by_their_change(spark):
         "report_date", F.lit("acme").alias("client_name"), F.lit("Canada").alias("country_name"), "campaign_id",
         F.col("campaign_id").alias("campaign_name"), F.lit("SponsoredProduct").alias("ad_type"), "AdSpend",
         F.lit(0).alias("AdSales"), "AdOrders")
-    got = {(r.kpi_name, r.campaign_id): (int(r.change), r.driver_rank, r.share)
-           for r in alerts.account_alert_drivers(tree, campaigns).collect()}
+    found = alerts.account_alert_drivers(tree, campaigns)
+    got = {(r.kpi_name, r.campaign_id): (int(r.change), r.driver_rank, r.share) for r in found.collect()}
     assert got == {("AdSpend", "a"): (20, 1, 20 / 35), ("AdSpend", "b"): (20, 1, 20 / 35), ("AdSpend", None): (-5, 3, -5 / 35),
                    ("AdOrders", None): (-4, 1, 1.0)}
+    # A campaign-day is summed in one row, not in one per KPI.
+    sums = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in x]
+    assert sums and not any("kpi_name" in x for x in sums)
 
 
 def test_restatements_compare_statuses(spark):
