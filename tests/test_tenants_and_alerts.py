@@ -98,3 +98,17 @@ def test_restatements_compare_statuses(spark):
     got = alerts.alert_restatements(then, now, dt.datetime(2024, 6, 1)).collect()
     assert {r.campaign_id: (r.outcome, r.then_ACOS, r.now_ACOS) for r in got} == {
         "gone": ("withdrawn", 1, 0), "turned": ("changed", 1, -1), "new": ("added", 0, -1)}
+
+
+def test_digest_counts_before_it_unpivots(spark):
+    """Unpivoted alerts are one row per KPI, so they must not be what is shuffled."""
+    def found(kpis, up, down):
+        statuses = ", ".join(f"{up if k == 'AdSpend' else down if k == 'ACOS' else 0} as status_{k}" for k in kpis)
+        return spark.sql(f"select date'2024-05-08' as report_date, 'acme' as client_name, 'Norway' as country_name, "
+                         f"'{LAST_WEEK}' as comparison_type, {statuses} from range(3)")
+
+    digest = alerts.alert_digest(found(alerts.CAMPAIGN_SPEC.kpis, 1, -1), found(alerts.PRODUCT_SPEC.kpis, 0, -1))
+    assert sorted((r.grain, r.kpi, r.direction, r.alerts) for r in digest.collect()) == [
+        ("campaign", "ACOS", "down", 3), ("campaign", "AdSpend", "up", 3), ("product", "ACOS", "down", 3)]
+    plan = digest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")
