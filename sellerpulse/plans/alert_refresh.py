@@ -64,6 +64,34 @@ def _with_reach(days: DataFrame) -> DataFrame:
     return days.withColumn("reached", F.coalesce(seen[0], F.lit(False)) | F.coalesce(seen[1], F.lit(False))).drop("changed")
 
 
+def differing_days(then: DataFrame, now: DataFrame) -> DataFrame:
+    """Two states of the campaign-days in one table, the current one marked ``now``.
+
+    ``reached`` tells on which days their alerts may differ: where a difference is in the history, or is the day's own.
+    """
+    values = [c for c in now.columns if c not in KEYS]
+    sides = {"then": "not now", "now": "now"}
+    both = then.withColumn("now", F.lit(False)).unionByName(now.withColumn("now", F.lit(True)))
+    days = both.groupBy(*KEYS).agg(
+        *[F.max(F.expr(of)).alias(f"in_{s}") for s, of in sides.items()],
+        *[F.max(F.expr(f"case when {of} then {c} end")).alias(f"{s}_{c}") for s, of in sides.items() for c in values])
+    same = " and ".join(["in_then", "in_now", *[f"then_{c} <=> now_{c}" for c in values]])
+    rows = ", ".join(f"named_struct('present', in_{s}, 'now', {s == 'now'}, " + ", ".join(f"'{c}', {s}_{c}" for c in values) + ")"
+                     for s in sides)
+    return (_with_reach(days.withColumn("changed", F.expr(f"not ({same})")))
+            .select(*KEYS, "reached", F.expr(f"inline(array({rows}))")).filter("present").drop("present"))
+
+
+def restatements(then: DataFrame, now: DataFrame, thresholds: DataFrame, known_at: dt.datetime) -> DataFrame:
+    """``alerts.alert_restatements`` from the campaign-days of both states, scoring only days on which alerts may differ.
+
+    History only reaches back, so days from ``known_at`` on play no part.
+    """
+    early = F.col(DAY) < F.lit(known_at.date())
+    days = differing_days(then.filter(early), now.filter(early))
+    return alerts.restated(alerts.campaign_alerts_of(days, thresholds, "reached", apart=["now"]))
+
+
 def refresh_campaign_alerts(spark: SparkSession, reports: Reports, thresholds: DataFrame, folder: str,
                             run_date: dt.date) -> DataFrame:
     """One run over all loads in ``reports``; ``run_date`` is later than that of the run before.

@@ -32,3 +32,16 @@ def test_refreshed_alerts_equal_a_full_run(spark, data_dir):
     days = Counter((key[1], key[0]) for key in late)
     assert {(r.client_name, r.report_date): r.campaign_days for r in found} == {
         k: days[k] for k in {(key[1], key[0]) for key in early.keys() | late.keys()}}
+
+
+def test_days_that_no_difference_reaches_are_not_scored_again(spark):
+    """Campaign "a" differs on one day, "b" on none, and "c" is new."""
+    def state(spend, new):
+        return spark.sql(f"""select date_add(date'2024-01-01', cast(id * 50 as int)) as report_date, 'acme' as client_name, 'Norway' as country_name,
+            c as campaign_id, c as campaign_name, 'SP' as ad_type, if(c = 'a' and id = 1, {spend}, 5) as AdSpend
+            from range(5) lateral view explode(split('{new}', ',')) as c""")
+
+    days = alert_refresh.differing_days(state(5, "a,b"), state(6, "a,b,c"))
+    reached = {(r.campaign_id, (r.report_date - dt.date(2024, 1, 1)).days, r.now) for r in days.filter("reached").collect()}
+    assert days.count() == 25
+    assert reached == {("a", d, now) for d in (50, 100) for now in (False, True)} | {("c", d, True) for d in range(0, 250, 50)}
