@@ -28,6 +28,10 @@ from sellerpulse.session import written
 from sellerpulse.sources.tables import PARTITION, overwrite_partitions, read_or_none
 
 _ASIDE = "_kept-"
+#: A row's file within its partition, and its number in that file.
+_FILE, _ROW = "__file", "__row"
+#: Rows that one of Spark's bitmaps covers.
+_BITS = 32768
 
 
 def read_versions(spark: SparkSession, path: str, keys: Sequence[str], version: str = PARTITION,
@@ -61,21 +65,24 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], version: str =
     table = read_versions(spark, path, keys, version)
     if table is None:
         return 0
-    narrow = table.select(*keys, version)
+    aside = _left_aside(spark, path, table.schema)
+    # Rows are found again by their place in the table's files, or by key if some lie outside the table.
+    place = [F.col("_metadata.file_name").alias(_FILE), F.col("_metadata.row_index").alias(_ROW)] if aside is None else []
+    narrow = table.select(*keys, version, *place)
     newest = narrow.groupBy(*keys).agg(F.max(version).alias("__newest"))
-    replaced = written(null_safe_join(narrow, newest, list(keys), "inner").filter(F.col(version) < F.col("__newest"))
-                       .drop("__newest"), "replaced-versions")
+    replaced = null_safe_join(narrow, newest, list(keys), "inner").filter(F.col(version) < F.col("__newest")).drop("__newest")
+    replaced = written(replaced.select(version, _FILE, _ROW) if place else replaced, "replaced-versions")
     # One entry per partition: as many as there were load days or batches.
     found = {r[version]: r["count"] for r in replaced.groupBy(version).count().collect()}
-    aside = _left_aside(spark, path, table.schema)
     rewritten = set(found) | ({r[version] for r in aside.select(version).distinct().collect()} if aside is not None else set())
     if not rewritten:
         return 0
-    kept = null_safe_join(table.filter(F.col(version).isin(list(rewritten))), replaced, [*keys, version], "left_anti")
+    kept = table.filter(F.col(version).isin(list(rewritten)))
+    kept = _without(kept, replaced, version) if place else null_safe_join(kept, replaced, [*keys, version], "left_anti")
     folder = f"{path.rstrip('/')}/{_ASIDE}{uuid.uuid4().hex[:12]}"
     kept.write.parquet(folder)
     kept = spark.read.schema(table.schema).parquet(folder)
-    overwrite_partitions(kept, path, version)
+    overwrite_partitions(kept, path, version, together=bool(place))
     emptied = rewritten - {r[version] for r in kept.select(version).distinct().collect()}
     nothing = table.filter("false").drop(version).coalesce(1)
     with ThreadPoolExecutor(8) as pool:
@@ -84,6 +91,20 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], version: str =
     return sum(found.values())
 
 
+def _without(table: DataFrame, replaced: DataFrame, version: str) -> DataFrame:
+    """The table's rows but those at the ``replaced`` places, read in the order of its files and not shuffled.
+
+    Every task gets the places as bitmaps: one bit per row, and at least 4 KB per file with such a row.
+    """
+    marks = replaced.groupBy(F.col(version).alias("__version"), F.col(_FILE).alias("__in"), F.expr(f"{_ROW} div {_BITS}").alias("__block")).agg(
+        F.bitmap_construct_agg(F.expr(f"{_ROW} % {_BITS}")).alias("__marks"))
+    placed = table.select("*", F.col("_metadata.file_name").alias(_FILE), F.col("_metadata.row_index").alias(_ROW))
+    here = (F.col(version) == F.col("__version")) & (F.col(_FILE) == F.col("__in")) & (F.expr(f"{_ROW} div {_BITS}") == F.col("__block"))
+    byte = f"cast(conv(hex(substring(__marks, cast({_ROW} % {_BITS} div 8 as int) + 1, 1)), 16, 10) as int)"
+    marked = f"__marks is not null and getbit({byte}, cast({_ROW} % 8 as int)) = 1"
+    return placed.join(F.broadcast(marks), here, "left").filter(f"not ({marked})").select(*table.columns)
+
+
 def _remove_own(spark: SparkSession, folder: str) -> None:
     """Removes the folder that this compaction has written its kept rows to."""
     made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)

@@ -42,13 +42,14 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = N
         raise
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str = PARTITION) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str = PARTITION, together: bool = False) -> None:
     """Replace the partitions present in ``df`` and leave all others.
 
     Rows of a partition are brought together first, a large one over several
-    tasks, so that not every task writes a file to every partition.
+    tasks, so that not every task writes a file to every partition. Where they
+    already lie ``together``, they are written without a shuffle.
     """
-    (df.hint("rebalance", partition_col).write.mode("overwrite")
+    ((df if together else df.hint("rebalance", partition_col)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col)
      .parquet(path))

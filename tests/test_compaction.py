@@ -47,13 +47,30 @@ def test_only_current_versions_stay(spark, table):
     assert current(spark, table) == CURRENT
 
 
+def test_kept_rows_are_not_shuffled(spark, tmp_path):
+    """Files longer than one bitmap, of which every third row is replaced."""
+    path, n = str(tmp_path / "long"), 70_000
+    rows = spark.range(n).selectExpr("id as sku", "id as load_ms", "date'2024-05-01' as part_key").coalesce(1)
+    overwrite_partitions(rows.unionByName(rows.filter("sku % 3 = 0").selectExpr(
+        "sku", f"load_ms + {n} as load_ms", "date'2024-05-02' as part_key")), path)
+    table = spark.read.parquet(path)
+    replaced = table.filter("part_key = '2024-05-01' and sku % 3 = 0").selectExpr(
+        "part_key", "_metadata.file_name as __file", "_metadata.row_index as __row")
+    kept = compaction._without(table, replaced.localCheckpoint(), "part_key")
+    assert kept.count() == n
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert compaction.compact(spark, path, ["sku"]) == (n + 2) // 3
+    assert spark.read.parquet(path).selectExpr("count(*)", "count(distinct sku)", "sum(if(sku % 3 = 0, load_ms - sku, 0))").first() == (
+        n, n, n * ((n + 2) // 3))
+
+
 def test_missing_table_has_nothing_to_drop(spark, tmp_path):
     assert compaction.compact(spark, str(tmp_path / "none"), KEYS) == 0
 
 
 def test_a_stop_while_partitions_are_replaced_loses_nothing(spark, table, monkeypatch):
     """The stop comes when a partition's old rows are gone and its new ones not yet in place."""
-    def stop(df, path, version):
+    def stop(df, path, version, **_):
         df.filter("false").drop(version).write.mode("overwrite").parquet(f"{path}/{version}={day(2)}")
         raise KeyboardInterrupt
 
