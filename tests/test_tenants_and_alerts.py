@@ -10,8 +10,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from sellerpulse import jobs
+from sellerpulse.operators import placement
 from sellerpulse.operators.scoring import LAST_WEEK
-from sellerpulse.plans import alerts, offboarding
+from sellerpulse.plans import alerts, offboarding, staging
 from sellerpulse.sources.reports import Reports, scan_shards
 
 DAY = dt.date(2024, 5, 8)
@@ -55,6 +56,24 @@ def test_removed_tenant_leaves_others_whole(spark, tmp_path):
         assert sorted((r.v, r.client_name) for r in left) == [(3, "acmeplus"), (4, None), (5, "")]
 
 
+def test_staged_rows_are_shuffled_once_for_a_write_by_tenant(spark, tmp_path, monkeypatch):
+    """Also where a tenant's rows are dealt out over several slices, and for unnamed tenants and keys."""
+    monkeypatch.setattr(placement, "SLICE_ROWS", 5)
+    raw = spark.range(60).selectExpr(
+        "element_at(array('acme_Returns', 'Acme_Returns', null), cast(id % 3 as int) + 1) as shard", "cast(id % 7 as string) as order_id",
+        "if(id % 2 = 0, 'a', null) as sku", "cast(null as string) as license_plate_number", "id div 20 as load_ms",
+        "0L as load_batch_id", "id as quantity").localCheckpoint()
+    staged = staging.stage(raw, staging.RETURNS, by_tenant=True)
+    assert sorted(map(str, staged.collect())) == sorted(map(str, staging.stage(raw, staging.RETURNS).collect()))
+    path = str(tmp_path / "returns")
+    again = offboarding.write_by_tenant(staged, path, together=True)
+    assert sorted(map(str, again.collect())) == sorted(map(str, staged.collect()))
+    plan = staged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    shuffles = [x for x in plan.splitlines() if "Exchange hashpartitioning" in x]
+    # One of whole rows, and one of the tenants' row counts.
+    assert len(shuffles) == 2 and sum("__slice#" in x for x in shuffles) == 1
+
+
 def test_offboarding_covers_all_tables(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     tenant = jobs.stage_orders(spark, root).select("client_name").first().client_name
