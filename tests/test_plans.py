@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import os
 import re
@@ -10,7 +11,7 @@ import re
 import pytest
 
 from sellerpulse import jobs
-from sellerpulse.plans import alerts, monthly
+from sellerpulse.plans import alerts, marts, monthly
 
 PLANNED_JOBS = [
     "stage_orders", "stage_catalog", "order_fact", "product_ad_fact", "campaign_ad_fact",
@@ -73,3 +74,19 @@ def test_order_fact_shuffles_only_the_columns_it_needs(spark, root):
     plan = physical_plan(jobs.order_fact(spark, root))
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan, flags=re.M)
     assert shuffled and not any("buyer_company_name" in columns for columns in shuffled)
+
+
+def test_sales_marts_are_the_same_from_order_days(spark):
+    """Summed once per day and product, orders give every mart the values that single lines do."""
+    lines = spark.range(200).selectExpr(
+        "date_add(date'2024-05-01', cast(id % 5 as int)) as order_date", "if(id % 11 = 0, null, 'acme') as client_name",
+        "'Canada' as country_name", "concat('A', id % 3) as asin", "if(id % 4 = 0, null, concat('n', id % 2)) as product_name",
+        "if(id % 5 = 1, null, cast(id * 0.37 as decimal(28,4))) as total_sales", "if(id % 3 = 1, null, id) as units", "1L as orders",
+        "if(id % 3 = 0, null, concat('l', id % 7)) as link")
+    days = marts.order_days(lines)
+    assert days.count() < lines.count()
+    for mart in (lambda f: marts.account_sales_daily(f, versioned=False), lambda f: marts.product_sales_daily(f, versioned=False),
+                 lambda f: marts.sales_velocity_30d(f, dt.date(2024, 5, 4))):
+        one, other = mart(lines), mart(days)
+        assert one.dtypes == other.dtypes
+        assert sorted(map(str, one.collect())) == sorted(map(str, other.collect()))
